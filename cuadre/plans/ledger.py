@@ -157,3 +157,15 @@ def cold_start_batch_id(feeds: CleanFeeds) -> dt.date:
 
 
 __all__ = ["Chain", "cancelled_log", "ledger_from_live", "run_batch", "drop_loaded_references", "SALES_LEDGER"]
+
+
+def append_new_sales(store: LedgerStore, feeds: CleanFeeds, batch_id: dt.date,
+                     params: LedgerParams = LedgerParams()) -> dict:
+    """Append one batch, skipping activities whose reference the committed ledger holds.
+
+    The history is insert-only: a later refund or status change of a loaded
+    sale is ignored, and a still-cancelled operation is logged again.
+    """
+    history = store.read("sales_ledger")
+    lines = drop_loaded_references(feeds.activities, history)
+    return run_batch(store, feeds, batch_id, params, activity_lines=lines)
