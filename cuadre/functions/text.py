@@ -15,7 +15,9 @@ def ordered_join(order_by: list[Column], value: Column, sep: str = ",") -> Colum
     """Aggregate: ``value`` of every row of the group joined by ``sep``.
 
     Rows are taken in ``order_by`` order; repeats are kept and nulls skipped.
+    A group with no non-null value gives null.
     """
     packed = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order_by)], value.alias("v"))
-    ordered = F.array_sort(F.collect_list(packed))
-    return F.array_join(F.transform(ordered, lambda x: x["v"]), sep)
+    present = F.collect_list(F.when(value.isNotNull(), packed))
+    values = F.transform(F.array_sort(present), lambda x: x["v"])
+    return F.when(F.size(values) > 0, F.array_join(values, sep))
