@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadre.config import LedgerParams, PlanParams
 from cuadre.operators import inventory, reconcile, rollup
+from cuadre.plans import reports
 from cuadre.plans.ledger import Chain, cold_start_batch_id, quantified, run_batch
 from cuadre.schemas import INVENTORY_PLAN
 from cuadre.session import work_dir
@@ -163,3 +164,137 @@ def inventory_plan(spark: SparkSession, root: str) -> DataFrame:
     run_batch(store, feeds, cold_start_batch_id(feeds))
     plan = plan_from(feeds, store.read("sales_ledger", keep_batch=False))
     return store.replace("inventory_plan", plan, INVENTORY_PLAN)
+
+
+# -- reports -------------------------------------------------------------------
+
+
+
+
+def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    return chain(spark, root).ledger()
+
+
+def monthly_pnl_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_pnl_by_channel(_ledger(spark, root))
+
+
+def sku_margin(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sku_margin(_ledger(spark, root))
+
+
+def refund_rate_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    return reports.refund_rate_by_sku(_ledger(spark, root))
+
+
+def unreported_orders(spark: SparkSession, root: str) -> DataFrame:
+    return reports.unreported_orders(_ledger(spark, root))
+
+
+def uncosted_listings(spark: SparkSession, root: str) -> DataFrame:
+    c = chain(spark, root)
+    return reports.uncosted_listings(c.ledger(), c.feeds.product_costs)
+
+
+def top_skus_by_net(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_skus_by_net(_ledger(spark, root))
+
+
+def sku_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sku_abc_classes(_ledger(spark, root))
+
+
+def weekly_units_by_sku(spark: SparkSession, root: str) -> DataFrame:
+    return reports.weekly_units_by_sku(_ledger(spark, root))
+
+
+def approx_distinct_orders_by_sku_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_orders_by_sku_month(_ledger(spark, root))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_amount_quantiles(_ledger(spark, root))
+
+
+def approx_heavy_skus(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_heavy_skus(_ledger(spark, root))
+
+
+def audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    return reports.audit_sample(_ledger(spark, root))
+
+
+def latest_operation_state(spark: SparkSession, root: str) -> DataFrame:
+    return reports.latest_operation_state(chain(spark, root).activities())
+
+
+def payment_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_status_by_month(latest_operation_state(spark, root))
+
+
+def unsettled_payments(spark: SparkSession, root: str) -> DataFrame:
+    c = chain(spark, root)
+    return reports.unsettled_payments(reports.latest_operation_state(c.activities()), c.feeds.settlement)
+
+
+def settlement_amount_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    c = chain(spark, root)
+    return reports.settlement_amount_mismatch(reports.latest_operation_state(c.activities()), c.settlement())
+
+
+def orphan_shipping_rows(spark: SparkSession, root: str) -> DataFrame:
+    return reports.orphan_shipping_rows(chain(spark, root).activities())
+
+
+def late_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return reports.late_refunds(chain(spark, root).activities())
+
+
+def status_changes_across_exports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.status_changes_across_exports(chain(spark, root).activities())
+
+
+def export_lag_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.export_lag_profile(chain(spark, root).normalized())
+
+
+def sku_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    c = chain(spark, root)
+    return reports.sku_text_mismatch(c.normalized(), c.feeds.home_stock)
+
+
+def pack_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.pack_summary(chain(spark, root).settlement())
+
+
+def duplicate_settlement_movements(spark: SparkSession, root: str) -> DataFrame:
+    return reports.duplicate_settlement_movements(chain(spark, root).settlement())
+
+
+def warehouse_only_codes(spark: SparkSession, root: str) -> DataFrame:
+    feeds = clean(spark, root)
+    return reports.warehouse_only_codes(inventory.latest_snapshot(feeds.warehouse_stock, feeds.catalog),
+                                        feeds.home_stock)
+
+
+def stock_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stock_snapshot_history(clean(spark, root).warehouse_stock)
+
+
+def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
+    feeds = clean(spark, root)
+    stock = inventory.combine_stock(feeds.home_stock, inventory.latest_snapshot(feeds.warehouse_stock, feeds.catalog))
+    return reports.stock_valuation(stock, feeds.product_costs)
+
+
+def _plan(spark: SparkSession, root: str) -> DataFrame:
+    c = chain(spark, root)
+    return plan_from(c.feeds, c.ledger())
+
+
+def inventory_bucket_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.inventory_bucket_summary(_plan(spark, root))
+
+
+def stockout_risk(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stockout_risk(_plan(spark, root))
