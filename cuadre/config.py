@@ -22,6 +22,19 @@ DEFAULT_CHANNEL = "Mercado Libre"
 # Characters stripped from both ends of a listing number (the site prefix).
 LISTING_STRIP_CHARS = "MCO"
 
+# Drop-folder file names per feed: (name prefix, extension), both case-sensitive.
+FEED_FILES = (
+    ("activities", "activities-collection", "csv"),
+    ("settlement", "settlement-report", "xlsx"),
+    ("warehouse_stock", "Stock_general_Full", "xlsx"),
+    ("sales_report", "Ventas_CO", "xlsx"),
+    ("home_stock", "Inventario MELI (CASA)", "xlsx"),
+    ("product_costs", "Product_Costs_New", "xlsx"),
+)
+
+# Folder of the drop area in listed paths; only its top-level files are read.
+DROP_FOLDER = "BI/"
+
 # Spanish month names used in sales-report file names, January to December.
 SPANISH_MONTHS = ("enero", "febrero", "marzo", "abril", "mayo", "junio", "julio",
                   "agosto", "septiembre", "octubre", "noviembre", "diciembre")

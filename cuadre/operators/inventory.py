@@ -68,19 +68,35 @@ def sku_demand(ledger: DataFrame, params: PlanParams = PlanParams(), small_last_
     return out
 
 
-def plan_inventory(stock: DataFrame, demand: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
-    """Days of cover, reorder quantity and cover bucket per home-stock row."""
-    d = demand.select(F.col("SKU").alias("_sku"), F.col("units_sold").alias("_units"),
-                      "date_last_sale", "start_date_range")
-    j = stock.join(d, stock["sku"].eqNullSafe(d["_sku"]), "left")
-    units = F.coalesce(F.col("_units"), F.lit(0.0))
-    j = j.withColumn("units_sold", units)
-    rate = inv.daily_rate(F.col("units_sold"), params)
-    j = j.withColumn("daily_avg", rate)
+def add_plan_measures(rows: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
+    """Daily rate, days of cover, cover target, stock at arrival, reorder and bucket.
+
+    ``rows`` carry ``Total`` and ``units_sold``.
+    """
+    j = rows.withColumn("daily_avg", inv.daily_rate(F.col("units_sold"), params))
     j = j.withColumn("days_of_inv", inv.days_of_cover(F.col("Total"), F.col("daily_avg"), params))
     j = j.withColumn("60_days_inv", inv.cover_stock(F.col("daily_avg"), params))
     j = j.withColumn("sales_until_arrival", inv.sales_until_arrival(F.col("daily_avg"), params))
     j = j.withColumn("units_avl_lt", F.col("Total") - F.col("sales_until_arrival"))
     j = j.withColumn("suggested_order", inv.suggested_order(F.col("60_days_inv"), F.col("units_avl_lt")))
-    j = j.withColumn("inventory_time_group", inv.cover_bucket(F.col("days_of_inv")))
-    return j.select(*[F.col(f"`{c}`") for c in INVENTORY_PLAN.fieldNames()])
+    return j.withColumn("inventory_time_group", inv.cover_bucket(F.col("days_of_inv")))
+
+
+PLAN_COLUMNS = tuple(INVENTORY_PLAN.fieldNames())
+
+
+def select_plan(df: DataFrame, leading: tuple = ()) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`") for c in leading + PLAN_COLUMNS])
+
+
+def plan_inventory(stock: DataFrame, demand: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
+    """Days of cover, reorder quantity and cover bucket per home-stock row.
+
+    Demand attaches by SKU, null-safe; a row without demand sold 0 units and
+    has no sale dates.
+    """
+    d = demand.select(F.col("SKU").alias("_sku"), F.col("units_sold").alias("_units"),
+                      "date_last_sale", "start_date_range")
+    j = stock.join(d, stock["sku"].eqNullSafe(d["_sku"]), "left")
+    j = j.withColumn("units_sold", F.coalesce(F.col("_units"), F.lit(0.0)))
+    return select_plan(add_plan_measures(j, params))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cuadre.config import LedgerParams, PlanParams
 from cuadre.operators import inventory, reconcile, rollup
-from cuadre.plans import reports
+from cuadre.plans import backtest, reports
+from cuadre.sources import archive, manifest
 from cuadre.plans.ledger import Chain, cold_start_batch_id, quantified, run_batch
 from cuadre.schemas import INVENTORY_PLAN
 from cuadre.session import work_dir
@@ -298,3 +299,50 @@ def inventory_bucket_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def stockout_risk(spark: SparkSession, root: str) -> DataFrame:
     return reports.stockout_risk(_plan(spark, root))
+
+
+# -- drop folder, archive and history ---------------------------------------
+
+def feed_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Drop-folder files assigned to the six feeds."""
+    return manifest.feed_manifest(load_feeds(spark, root).drop_files)
+
+
+def feed_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the sales and inventory stages may run on the files present."""
+    feeds = clean(spark, root)
+    listing = load_feeds(spark, root).drop_files
+    return manifest.feed_readiness(manifest.usable_files(manifest.feed_manifest(listing), feeds.catalog))
+
+
+def raw_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every usable dated export under feed / export date / file; list what was archived."""
+    feeds = clean(spark, root)
+    out = work_dir(spark, "archive")
+    archive.archive_feeds(feeds, out)
+    return archive.archive_summary(spark, out)
+
+
+def history_before(feeds: CleanFeeds, cut) -> CleanFeeds:
+    """The same feeds restricted to dated files exported before ``cut``."""
+    from dataclasses import replace
+    before = {f: feeds.get(f).where(F.col("file_date") < F.lit(cut)) for f in ("activities", "settlement", "sales_report")}
+    return replace(feeds, **before)
+
+
+NEW_SALES_CUT = __import__("datetime").date(2024, 1, 1)
+
+
+def new_sales_anti_join(spark: SparkSession, root: str, cut=NEW_SALES_CUT) -> DataFrame:
+    """Activities lines exported on or after ``cut`` whose reference the earlier ledger lacks."""
+    from cuadre.plans.ledger import drop_loaded_references
+    feeds = clean(spark, root)
+    history = Chain(history_before(feeds, cut)).ledger()
+    lines = feeds.activities.where(F.col("file_date") >= F.lit(cut))
+    return drop_loaded_references(lines, history).drop("file_date")
+
+
+def inventory_plan_as_of_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The plan at every warehouse snapshot date, with only sales known by then."""
+    c = chain(spark, root)
+    return backtest.plan_as_of_snapshots(c.feeds, c.ledger())
