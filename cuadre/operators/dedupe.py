@@ -47,8 +47,8 @@ def dedupe_settlement(settlement: DataFrame) -> DataFrame:
     return keep_latest_copy(settlement)
 
 
-def dedupe_sales_report(report: DataFrame) -> DataFrame:
+def dedupe_sales_report(report: DataFrame, by: tuple = ()) -> DataFrame:
     """One sales-report line per sale or pack number, from the newest report."""
-    out = latest_per_key(report, ["sale_number"], ["file_date", "file_name", "line_no"],
+    out = latest_per_key(report, ["sale_number", *by], ["file_date", "file_name", "line_no"],
                          ["units", "sales_channel"])
-    return out.select("sale_number", "units", "sales_channel", "file_date", "file_name", "line_no")
+    return out.select("sale_number", "units", "sales_channel", "file_date", "file_name", "line_no", *by)

@@ -14,7 +14,7 @@ _PASS_THROUGH_2 = ("operation_id", "status", "status_detail", "operation_type",
 _PASS_THROUGH_3 = ("net_received_amount", "payment_type", "amount_refunded", "order_id", "shipment_status")
 
 
-def normalize_activities(lines: DataFrame) -> DataFrame:
+def normalize_activities(lines: DataFrame, by: tuple = ()) -> DataFrame:
     """Split the purchase timestamp, rename the SKU, make deductions positive.
 
     ``lines`` are activities lines of usable files, stamped with ``file_date``.
@@ -29,5 +29,5 @@ def normalize_activities(lines: DataFrame) -> DataFrame:
         *_PASS_THROUGH_2,
         *[(-F.col(c)).alias(c) for c in NEGATED_DEDUCTIONS],
         *_PASS_THROUGH_3,
-        "file_date", "file_name", "line_no",
+        "file_date", "file_name", "line_no", *by,
     )

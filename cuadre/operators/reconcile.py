@@ -47,7 +47,20 @@ def is_shipping(col):
     return is_exactly(col, SHIPPING_TYPE)
 
 
-def enrich_with_settlement(activities: DataFrame, settlement: DataFrame) -> DataFrame:
+def _same(left: DataFrame, right: DataFrame, by: tuple, prefix: str):
+    """Equality of the batch keys ``by`` between two sides (right side renamed with ``prefix``)."""
+    cond = None
+    for k in by:
+        c = left[k] == right[prefix + k]
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _and(a, b):
+    return b if a is None else (a if b is None else a & b)
+
+
+def enrich_with_settlement(activities: DataFrame, settlement: DataFrame, by: tuple = ()) -> DataFrame:
     """Pair each non-refunded payment row with its settlement movements.
 
     ``activities`` are deduplicated payment rows (refunded ones are removed
@@ -59,13 +72,14 @@ def enrich_with_settlement(activities: DataFrame, settlement: DataFrame) -> Data
     """
     live = activities.where(~is_refunded(activities))
     moves = settlement.select(
+        *[F.col(k).alias("_b_" + k) for k in by],
         F.col("SOURCE_ID").alias("_source_id"),
         F.col("TRANSACTION_AMOUNT").alias("_gross"),
         F.col("TAXES_AMOUNT").alias("_taxes"),
         F.col("PACK_ID").alias("_pack"),
         F.col("MKP_FEE_AMOUNT").alias("_fee"),
     )
-    j = live.join(moves, live["operation_id"] == moves["_source_id"], "left")
+    j = live.join(moves, _and(live["operation_id"] == moves["_source_id"], _same(live, moves, by, "_b_")), "left")
     fee = F.when(F.col("marketplace_fee") == 0, -F.col("_fee")).otherwise(F.col("marketplace_fee"))
     cols = {
         "transaction_amount": amount(F.col("_gross")),
@@ -78,11 +92,11 @@ def enrich_with_settlement(activities: DataFrame, settlement: DataFrame) -> Data
         "pack_id": F.col("_pack"),
         "shipping_cost": amount(F.col("shipping_cost")),
     }
-    select = [cols[c].alias(c) if c in cols else F.col(c) for c in _ENRICHED_ORDER]
-    return j.select(*select)
+    select = [cols[c].alias(c) if c in cols else live[c] for c in _ENRICHED_ORDER]
+    return j.select(*select, *[live[k] for k in by])
 
 
-def allocate_shipping(enriched: DataFrame, params: LedgerParams = LedgerParams()) -> DataFrame:
+def allocate_shipping(enriched: DataFrame, params: LedgerParams = LedgerParams(), by: tuple = ()) -> DataFrame:
     """Share each shipping row's cost equally among the sales rows of its reference.
 
     Shipping rows leave the output. A sales row whose reference has shipping
@@ -99,30 +113,34 @@ def allocate_shipping(enriched: DataFrame, params: LedgerParams = LedgerParams()
     """
     ship_flag = is_shipping(F.col("operation_type"))
     sales = enriched.where(~ship_flag)
-    ships = enriched.where(ship_flag).select(F.col("external_reference").alias("_ref"),
+    bk = [F.col(k).alias("_b_" + k) for k in by]
+    bnames = ["_b_" + k for k in by]
+    ships = enriched.where(ship_flag).select(*bk, F.col("external_reference").alias("_ref"),
                                              F.col("shipping_cost").alias("_ship_cost"))
 
     ref = F.col("external_reference")
-    counts = (sales.where(ref.isNotNull()).groupBy(F.col("external_reference").alias("_ref"))
+    counts = (sales.where(ref.isNotNull()).groupBy(*bk, F.col("external_reference").alias("_ref"))
               .agg(F.count(F.lit(1)).alias("_n")))
-    shares = (ships.where(F.col("_ref").isNotNull()).join(counts, "_ref", "inner")
-              .select("_ref", _share(F.col("_ship_cost"), F.col("_n")).alias("_share"),
+    shares = (ships.where(F.col("_ref").isNotNull()).join(counts, bnames + ["_ref"], "inner")
+              .select(*bnames, "_ref", _share(F.col("_ship_cost"), F.col("_n")).alias("_share"),
                       F.lit(True).alias("_matched")))
     keyed = sales.where(ref.isNotNull())
-    keyed = keyed.join(shares, keyed["external_reference"] == shares["_ref"], "left")
+    keyed = keyed.join(shares, _and(keyed["external_reference"] == shares["_ref"], _same(keyed, shares, by, "_b_")),
+                       "left")
 
     buckets = max(1, int(params.null_reference_salt))
     unkeyed = sales.where(ref.isNull())
     salt_cols = [F.col(c) for c in ("operation_id", "file_name", "line_no", "transaction_amount", "pack_id")]
     unkeyed = unkeyed.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
     null_ships = (ships.where(F.col("_ref").isNull())
-                  .select(_share(F.col("_ship_cost"), F.lit(1)).alias("_share"), F.lit(True).alias("_matched"))
-                  .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))))
-    unkeyed = unkeyed.join(null_ships, "_salt", "left")
+                  .select(*bnames, _share(F.col("_ship_cost"), F.lit(1)).alias("_share"), F.lit(True).alias("_matched"))
+                  .withColumn("_s", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))))
+    unkeyed = unkeyed.join(null_ships, _and(unkeyed["_salt"] == null_ships["_s"], _same(unkeyed, null_ships, by, "_b_")),
+                           "left")
 
     def finish(df: DataFrame) -> DataFrame:
         cost = F.when(F.col("_matched").isNotNull(), F.col("_share")).otherwise(F.col("shipping_cost"))
-        return df.withColumn("shipping_cost_by_seller", amount(cost)).select(*ALLOCATED_ORDER)
+        return df.withColumn("shipping_cost_by_seller", amount(cost)).select(*ALLOCATED_ORDER, *by)
 
     return finish(keyed).unionByName(finish(unkeyed))
 
@@ -132,7 +150,7 @@ def _share(cost, n):
     return F.round(cost.cast(AMOUNT) / n.cast("decimal(10,0)"), 6).cast(AMOUNT)
 
 
-def reconcile_net_gross(allocated: DataFrame) -> DataFrame:
+def reconcile_net_gross(allocated: DataFrame, by: tuple = ()) -> DataFrame:
     """Buyer shipping, zero defaults, then net from gross or gross from net.
 
     1. buyer shipping = settled gross - sale amount where the gross is present;
@@ -157,7 +175,7 @@ def reconcile_net_gross(allocated: DataFrame) -> DataFrame:
         F.when(gross.isNotNull() & (gross != 0), net_from_gross).otherwise(F.col("net_received_amount"))))
     df = df.withColumn("transaction_amount", amount(
         F.when(gross.isNull(), F.col("net_received_amount") + deductions).otherwise(gross)))
-    return df.select(*RECONCILED_ORDER)
+    return df.select(*RECONCILED_ORDER, *by)
 
 
 def cancelled_flag(params: LedgerParams = LedgerParams()):
@@ -165,7 +183,7 @@ def cancelled_flag(params: LedgerParams = LedgerParams()):
     return in_set(F.col("status"), params.cancelled_statuses)
 
 
-def refunded_rows(activities: DataFrame) -> DataFrame:
+def refunded_rows(activities: DataFrame, by: tuple = ()) -> DataFrame:
     """Refunded payment rows as they join the live sales.
 
     They skip settlement and shipping: the gross is the activity's own
@@ -186,10 +204,11 @@ def refunded_rows(activities: DataFrame) -> DataFrame:
         "pack_id": F.lit(None).cast("string"),
     }
     refunded = activities.where(is_refunded(activities))
-    return refunded.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in RECONCILED_ORDER])
+    return refunded.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in RECONCILED_ORDER], *by)
 
 
-def add_quantity_channel(rows: DataFrame, report: DataFrame, params: LedgerParams = LedgerParams()) -> DataFrame:
+def add_quantity_channel(rows: DataFrame, report: DataFrame, params: LedgerParams = LedgerParams(),
+                         by: tuple = ()) -> DataFrame:
     """Units and sales channel from the deduplicated sales report.
 
     First by order number; where that gives no units (0 or missing), by pack
@@ -200,18 +219,22 @@ def add_quantity_channel(rows: DataFrame, report: DataFrame, params: LedgerParam
     Only rows still at 0 units go through the pack lookup, so the second
     join shuffles just those rows.
     """
-    by_order = report.select(F.col("sale_number").alias("_order_key"), F.col("units").alias("_q1"),
+    keys = [F.col(k).alias("_b_" + k) for k in by]
+    by_order = report.select(*keys, F.col("sale_number").alias("_order_key"), F.col("units").alias("_q1"),
                              F.col("sales_channel").alias("_c1"))
-    j = rows.join(by_order, rows["order_id"] == by_order["_order_key"], "left")
+    j = rows.join(by_order, _and(rows["order_id"] == by_order["_order_key"], _same(rows, by_order, by, "_b_")), "left")
     j = j.withColumns({"quantity": F.coalesce(F.col("_q1"), F.lit(0.0)), "marketplace": F.col("_c1")})
-    j = j.select(*QUANTIFIED_ORDER)
+    j = j.select(*QUANTIFIED_ORDER, *[rows[k] for k in by])
 
     done = j.where(F.col("quantity") != 0)
     pending = j.where(F.col("quantity") == 0)
     by_pack = report.where(F.col("units").isNotNull() & (F.col("units") != 0)).select(
+        *[F.col(k).alias("_b_" + k) for k in by],
         F.col("sale_number").alias("_pack_key"), F.col("units").alias("_q2"), F.col("sales_channel").alias("_c2"))
-    p = pending.join(by_pack, pending["pack_id"] == by_pack["_pack_key"], "left")
-    p = p.withColumns({"quantity": F.col("_q2"), "marketplace": F.col("_c2")}).select(*QUANTIFIED_ORDER)
+    p = pending.join(by_pack, _and(pending["pack_id"] == by_pack["_pack_key"], _same(pending, by_pack, by, "_b_")),
+                     "left")
+    p = p.withColumns({"quantity": F.col("_q2"), "marketplace": F.col("_c2")}).select(
+        *QUANTIFIED_ORDER, *[pending[k] for k in by])
     out = done.unionByName(p)
     return out.withColumns({
         "quantity": F.coalesce(F.col("quantity"), F.lit(0.0)),

@@ -13,7 +13,7 @@ from cuadre.schemas import LEDGER_MEASURES, RECONCILED_AMOUNTS, ROLLUP_KEYS, SAL
 ROLLUP_ORDER = tuple(f.name for f in SALES_LEDGER.fields if f.name != "product_cost")
 
 
-def rollup_orders(rows: DataFrame) -> DataFrame:
+def rollup_orders(rows: DataFrame, by: tuple = ()) -> DataFrame:
     """One row per order line: the 11 roll-up keys, null being a value of its own.
 
     Dates, time of day and export date are maximised independently; amounts
@@ -33,10 +33,11 @@ def rollup_orders(rows: DataFrame) -> DataFrame:
         ordered_join(order, F.col("payment_type")).alias("payment_type"),
         ordered_join(order, F.col("operation_id")).alias("operation_id"),
     ]
-    return rows.groupBy(*ROLLUP_KEYS).agg(*aggs).select(*ROLLUP_ORDER)
+    return rows.groupBy(*ROLLUP_KEYS, *by).agg(*aggs).select(*ROLLUP_ORDER, *by)
 
 
-def add_product_cost(orders: DataFrame, costs: DataFrame, params: LedgerParams = LedgerParams()) -> DataFrame:
+def add_product_cost(orders: DataFrame, costs: DataFrame, params: LedgerParams = LedgerParams(),
+                     by: tuple = ()) -> DataFrame:
     """Strip the listing prefix characters and cost each order line.
 
     ``item_id`` loses the characters M, C and O from both ends, then pairs
@@ -50,7 +51,7 @@ def add_product_cost(orders: DataFrame, costs: DataFrame, params: LedgerParams =
     j = stripped.join(sheet, stripped["item_id"] == sheet["_listing"], "left")
     cost = F.when(F.col("date_created") >= F.lit(params.cost_cutoff),
                   F.round(F.col("quantity") * F.col("_unit_cost").cast("double"), 6))
-    return j.withColumn("product_cost", amount(cost)).select(*SALES_LEDGER.fieldNames())
+    return j.withColumn("product_cost", amount(cost)).select(*SALES_LEDGER.fieldNames(), *by)
 
 
 def unpivot_measures(ledger: DataFrame) -> DataFrame:
@@ -61,5 +62,6 @@ def unpivot_measures(ledger: DataFrame) -> DataFrame:
     ten copies.
     """
     ids = [c for c in ledger.columns if c not in LEDGER_MEASURES]
+    extra = [c for c in ids if c not in TRANSACTION_LEDGER.fieldNames()]
     long = ledger.unpivot(ids, list(LEDGER_MEASURES), "transaction_type", "amount")
-    return long.where(is_not(F.col("amount"), 0)).select(*TRANSACTION_LEDGER.fieldNames())
+    return long.where(is_not(F.col("amount"), 0)).select(*TRANSACTION_LEDGER.fieldNames(), *extra)

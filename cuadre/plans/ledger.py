@@ -25,7 +25,7 @@ from cuadre.config import LedgerParams
 from cuadre.operators import dedupe, normalize, reconcile, rollup
 from cuadre.schemas import CANCELLED_SALES, SALES_LEDGER
 from cuadre.sources.catalog import CleanFeeds, materialize_small
-from cuadre.sources.tables import LedgerStore
+from cuadre.sources.tables import LedgerStore, new_attempt
 
 # The cost sheet is a catalog; above this many lines it is joined by shuffle.
 MAX_BROADCAST_COST_LINES = 5_000_000
@@ -45,12 +45,13 @@ class Chain:
     feeds: CleanFeeds
     params: LedgerParams = LedgerParams()
     activity_lines: DataFrame | None = None   # raw usable activities lines, if filtered upstream
+    by: tuple = ()                            # batch keys carried through every join and group
 
     def lines(self) -> DataFrame:
         return self.activity_lines if self.activity_lines is not None else self.feeds.activities
 
     def normalized(self) -> DataFrame:
-        return normalize.normalize_activities(self.lines())
+        return normalize.normalize_activities(self.lines(), self.by)
 
     def activities(self) -> DataFrame:
         return dedupe.dedupe_activities(self.normalized())
@@ -59,55 +60,55 @@ class Chain:
         return dedupe.dedupe_settlement(self.feeds.settlement)
 
     def report(self) -> DataFrame:
-        return dedupe.dedupe_sales_report(self.feeds.sales_report)
+        return dedupe.dedupe_sales_report(self.feeds.sales_report, self.by)
 
     def enriched(self) -> DataFrame:
-        return reconcile.enrich_with_settlement(self.activities(), self.settlement())
+        return reconcile.enrich_with_settlement(self.activities(), self.settlement(), self.by)
 
     def allocated(self) -> DataFrame:
-        return reconcile.allocate_shipping(self.enriched(), self.params)
+        return reconcile.allocate_shipping(self.enriched(), self.params, self.by)
 
     def reconciled(self) -> DataFrame:
-        return reconcile.reconcile_net_gross(self.allocated())
+        return reconcile.reconcile_net_gross(self.allocated(), self.by)
 
     def cancelled(self) -> DataFrame:
-        return cancelled_log(self.reconciled(), self.params)
+        return cancelled_log(self.reconciled(), self.params, self.by)
 
     def live(self) -> DataFrame:
         """Non-cancelled reconciled rows plus the refunded rows (refund union)."""
         keep = self.reconciled().where(~reconcile.cancelled_flag(self.params))
-        return keep.unionByName(reconcile.refunded_rows(self.activities()))
+        return keep.unionByName(reconcile.refunded_rows(self.activities(), self.by))
 
     def ledger(self) -> DataFrame:
-        return ledger_from_live(self.live(), self.report(), self.feeds.product_costs, self.params)
+        return ledger_from_live(self.live(), self.report(), self.feeds.product_costs, self.params, self.by)
 
     def stage(self) -> DataFrame:
         """Reconciled rows tagged live / cancelled / refunded, for writing once."""
         rec = self.reconciled()
         kind = F.when(reconcile.cancelled_flag(self.params), F.lit("cancelled")).otherwise(F.lit("live"))
         tagged = rec.withColumn("kind", kind)
-        refunded = reconcile.refunded_rows(self.activities()).withColumn("kind", F.lit("refunded"))
+        refunded = reconcile.refunded_rows(self.activities(), self.by).withColumn("kind", F.lit("refunded"))
         return tagged.unionByName(refunded)
 
 
-def cancelled_log(reconciled: DataFrame, params: LedgerParams = LedgerParams()) -> DataFrame:
+def cancelled_log(reconciled: DataFrame, params: LedgerParams = LedgerParams(), by: tuple = ()) -> DataFrame:
     """Rows of cancelled, rejected or pending operations, in the log's columns."""
     rows = reconciled.where(reconcile.cancelled_flag(params))
     cols = {"SOURCE_ID": F.lit(None).cast("string")}
-    return rows.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in CANCELLED_SALES.fieldNames()])
+    return rows.select(*[cols[c].alias(c) if c in cols else F.col(c) for c in CANCELLED_SALES.fieldNames()], *by)
 
 
-def quantified(live: DataFrame, report: DataFrame, params: LedgerParams = LedgerParams()) -> DataFrame:
-    return reconcile.add_quantity_channel(live, report, params)
+def quantified(live: DataFrame, report: DataFrame, params: LedgerParams = LedgerParams(), by: tuple = ()) -> DataFrame:
+    return reconcile.add_quantity_channel(live, report, params, by)
 
 
 def ledger_from_live(live: DataFrame, report: DataFrame, costs: DataFrame,
-                     params: LedgerParams = LedgerParams()) -> DataFrame:
+                     params: LedgerParams = LedgerParams(), by: tuple = ()) -> DataFrame:
     """Units, refund override, roll-up and product cost: the 27 ledger columns."""
-    rows = reconcile.override_refunds(reconcile.add_quantity_channel(live, report, params))
-    orders = rollup.rollup_orders(rows)
+    rows = reconcile.override_refunds(reconcile.add_quantity_channel(live, report, params, by))
+    orders = rollup.rollup_orders(rows, by)
     sheet = materialize_small(costs, MAX_BROADCAST_COST_LINES)
-    return rollup.add_product_cost(orders, sheet, params)
+    return rollup.add_product_cost(orders, sheet, params, by)
 
 
 def drop_loaded_references(lines: DataFrame, history: DataFrame) -> DataFrame:
@@ -128,24 +129,25 @@ def drop_loaded_references(lines: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def run_batch(store: LedgerStore, feeds: CleanFeeds, batch_id: dt.date,
-              params: LedgerParams = LedgerParams(), activity_lines: DataFrame | None = None) -> dict:
+              params: LedgerParams = LedgerParams(), activity_lines: DataFrame | None = None,
+              consumed_files: DataFrame | None = None, on_step=None) -> dict:
     """Build one batch from ``feeds``, write the three tables, then commit.
 
     The reconciled rows are written once to a staging folder and read back,
     because both the cancelled log and the ledger come from them; the
     transaction ledger is derived from the written ledger partition.
     """
-    chain = Chain(feeds, params, activity_lines)
-    stage = store.write_stage(chain.stage(), batch_id)
-    recon_cols = [c for c in stage.columns if c != "kind"]
-    cancelled = cancelled_log(stage.where(F.col("kind") == "cancelled").select(*recon_cols), params)
-    store.write_batch("cancelled_sales", cancelled, batch_id)
-    live = stage.where(F.col("kind") != "cancelled").select(*recon_cols)
-    ledger = ledger_from_live(live, chain.report(), feeds.product_costs, params)
-    store.write_batch("sales_ledger", ledger, batch_id, ledger_write_order())
-    written = store.read_uncommitted("sales_ledger", batch_id).drop("batch_id")
-    store.write_batch("transaction_ledger", rollup.unpivot_measures(written), batch_id, ledger_write_order())
-    store.commit(batch_id)
+    lines = activity_lines if activity_lines is not None else feeds.activities
+    stamp = F.lit(batch_id).cast("date")
+    batched = CleanFeeds(catalog=feeds.catalog, home_stock=feeds.home_stock, product_costs=feeds.product_costs,
+                         warehouse_stock=feeds.warehouse_stock,
+                         activities=lines.withColumn("batch_id", stamp),
+                         settlement=feeds.settlement.withColumn("batch_id", stamp),
+                         sales_report=feeds.sales_report.withColumn("batch_id", stamp))
+    files = None
+    if consumed_files is not None:
+        files = consumed_files.withColumn("batch_id", stamp)
+    write_batches(store, batched, batched.activities, [batch_id], params, files, on_step)
     return {"batch_id": batch_id}
 
 
@@ -160,7 +162,8 @@ __all__ = ["Chain", "cancelled_log", "ledger_from_live", "run_batch", "drop_load
 
 
 def append_new_sales(store: LedgerStore, feeds: CleanFeeds, batch_id: dt.date,
-                     params: LedgerParams = LedgerParams()) -> dict:
+                     params: LedgerParams = LedgerParams(), consumed_files: DataFrame | None = None,
+                     on_step=None) -> dict:
     """Append one batch, skipping activities whose reference the committed ledger holds.
 
     The history is insert-only: a later refund or status change of a loaded
@@ -168,4 +171,89 @@ def append_new_sales(store: LedgerStore, feeds: CleanFeeds, batch_id: dt.date,
     """
     history = store.read("sales_ledger")
     lines = drop_loaded_references(feeds.activities, history)
-    return run_batch(store, feeds, batch_id, params, activity_lines=lines)
+    return run_batch(store, feeds, batch_id, params, activity_lines=lines, consumed_files=consumed_files,
+                     on_step=on_step)
+
+
+
+# -- several batches in one pass ------------------------------------------------
+
+BATCH = ("batch_id",)
+
+
+def produces_ledger_row(params: LedgerParams = LedgerParams()):
+    """Whether a dated activities line yields a ledger row carrying its reference.
+
+    Refunded lines always do; other lines do unless they are shipping charges
+    or cancelled, rejected or pending. Settlement, shipping share-out and the
+    roll-up never remove a row's reference, so this per-line test decides
+    whether a batch loads the reference.
+    """
+    refunded = reconcile.is_exactly(F.col("status"), "refunded")
+    live = ~reconcile.is_shipping(F.col("operation_type")) & ~reconcile.cancelled_flag(params)
+    return F.col("date_created").isNotNull() & (refunded | live)
+
+
+def first_loading_batch(lines: DataFrame, history: DataFrame, params: LedgerParams = LedgerParams()) -> DataFrame:
+    """Activities lines of several batches, kept as sequential runs would keep them.
+
+    A sequential run drops lines whose reference an earlier batch loaded. A
+    reference is loaded by the first batch holding a line that produces a
+    ledger row, so a line is kept when its reference is not in the committed
+    history and its batch is not later than that first loading batch. The
+    first loading batch per reference is a partial ``min`` aggregate; null
+    references are decided with one scalar, so they never meet on one task.
+    """
+    kept = drop_loaded_references(lines, history)
+    loads = kept.where(produces_ledger_row(params))
+    first = (loads.where(F.col("external_reference").isNotNull()).groupBy("external_reference")
+             .agg(F.min("batch_id").alias("_first_batch")).withColumnRenamed("external_reference", "_ref"))
+    keyed = kept.where(F.col("external_reference").isNotNull())
+    keyed = keyed.join(first, keyed["external_reference"] == first["_ref"], "left")
+    keyed = keyed.where(F.col("_first_batch").isNull() | (F.col("batch_id") <= F.col("_first_batch")))
+    keyed = keyed.drop("_ref", "_first_batch")
+    null_first = loads.where(F.col("external_reference").isNull()).agg(F.min("batch_id")).first()[0]
+    unkeyed = kept.where(F.col("external_reference").isNull())
+    if null_first is not None:
+        unkeyed = unkeyed.where(F.col("batch_id") <= F.lit(null_first))
+    return keyed.unionByName(unkeyed)
+
+
+def write_batches(store: LedgerStore, feeds: CleanFeeds, lines: DataFrame, batches: list,
+                  params: LedgerParams = LedgerParams(), consumed_files: DataFrame | None = None,
+                  on_step=None) -> str:
+    """Stage, write the cancelled log, ledger and transaction ledger, then commit ``batches``."""
+    step = on_step or (lambda name, value: None)
+    attempt = new_attempt()
+    chain = Chain(feeds, params, lines, BATCH)
+    stage = store.write_stage(chain.stage(), attempt)
+    step("staged", attempt)
+    recon_cols = [c for c in stage.columns if c != "kind"]
+    cancelled = cancelled_log(stage.where(F.col("kind") == "cancelled").select(*recon_cols), params, BATCH)
+    store.write_batches("cancelled_sales", cancelled, attempt)
+    step("cancelled_written", attempt)
+    live = stage.where(F.col("kind") != "cancelled").select(*recon_cols)
+    ledger = ledger_from_live(live, chain.report(), feeds.product_costs, params, BATCH)
+    store.write_batches("sales_ledger", ledger, attempt, ledger_write_order())
+    step("ledger_written", attempt)
+    written = store.read_attempt("sales_ledger", batches, attempt)
+    store.write_batches("transaction_ledger", rollup.unpivot_measures(written), attempt, ledger_write_order())
+    step("transactions_written", attempt)
+    store.commit(attempt, batches, consumed_files)
+    step("committed", batches)
+    return attempt
+
+
+def run_batches(store: LedgerStore, feeds: CleanFeeds, batches: list, params: LedgerParams = LedgerParams(),
+                consumed_files: DataFrame | None = None, on_step=None) -> list:
+    """Build and commit several batches at once; every feed line carries ``batch_id``.
+
+    Equivalent to committing the batches one after another in ``batch_id``
+    order: each batch sees only its own files, and a reference loaded by an
+    earlier batch (committed, or earlier in this pass) is not loaded again.
+    Each table is written once for all batches; the commit records go last.
+    """
+    history = store.read("sales_ledger")
+    lines = first_loading_batch(feeds.activities, history, params)
+    write_batches(store, feeds, lines, batches, params, consumed_files, on_step)
+    return batches

@@ -1,16 +1,18 @@
 """Output tables: batch-partitioned Parquet with a commit log.
 
 The sales ledger, transaction ledger and cancelled log are appended one batch
-at a time, each batch in its own ``batch_id=<date>`` partition written with
-dynamic partition overwrite. A batch becomes visible only when its id is
-written to the ``_commits`` table, after all three partitions; readers only
-read committed partitions. A batch that failed half-way is therefore never
-seen, and its retry simply overwrites the partial partitions.
+at a time. Every write attempt gets its own id, and rows land in
+``batch_id=<date>/attempt=<id>`` partitions. A batch becomes visible only
+when the ``_commits`` table records it with the attempt that wrote it, which
+happens after all three tables are written. Output of an attempt that
+stopped half-way is therefore never read, and a retry writes under a new
+attempt id instead of overwriting anything.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +28,15 @@ LEDGER_TABLES = {
 }
 
 COMMITS = T.StructType([T.StructField("batch_id", T.DateType(), True),
+                        T.StructField("attempt", T.StringType(), True),
+                        T.StructField("feed", T.StringType(), True),
+                        T.StructField("file_name", T.StringType(), True),
                         T.StructField("committed_at", T.TimestampType(), True)])
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.DateType(), True)])
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.DateType(), True),
+                                               T.StructField("attempt", T.StringType(), True)])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -40,6 +46,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex[:16]
+
+
 class LedgerStore:
     """The three ledger tables, a staging area and the commit log under one folder."""
 
@@ -51,54 +61,92 @@ class LedgerStore:
         return f"{self.root}/{name}"
 
     # -- commits ---------------------------------------------------------
-    def committed_batches(self) -> list[dt.date]:
-        """Ids of committed batches (one small row per batch)."""
+    def _commit_log(self) -> DataFrame | None:
         p = self.path("_commits")
         if not _exists(self.spark, p):
+            return None
+        return self.spark.read.schema(COMMITS).option("basePath", p).parquet(p)
+
+    def committed(self) -> list[tuple]:
+        """(batch_id, attempt) of committed batches; one small row per batch."""
+        log = self._commit_log()
+        if log is None:
             return []
-        rows = self.spark.read.schema(COMMITS).parquet(p).select("batch_id").distinct().collect()
-        return sorted(r.batch_id for r in rows if r.batch_id is not None)
+        rows = log.select("batch_id", "attempt").distinct().collect()
+        return sorted((r.batch_id, r.attempt) for r in rows if r.batch_id is not None)
 
-    def commit(self, batch_id: dt.date) -> None:
-        row = self.spark.createDataFrame([(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-                                         COMMITS)
-        row.coalesce(1).write.mode("overwrite").partitionBy("batch_id").parquet(self.path("_commits"))
+    def committed_batches(self) -> list[dt.date]:
+        return [b for b, _ in self.committed()]
+
+    def consumed_files(self) -> DataFrame:
+        """(feed, file_name) of every export file consumed by a committed batch."""
+        log = self._commit_log()
+        if log is None:
+            return self.spark.createDataFrame([], "feed string, file_name string")
+        return log.where(F.col("file_name").isNotNull()).select("feed", "file_name").distinct()
+
+    def commit(self, attempt: str, batches: list, files: DataFrame | None = None) -> None:
+        """Record batches as committed by ``attempt``, with the export files each consumed.
+
+        ``files`` has (batch_id, feed, file_name); batches without files get
+        one marker row. Written last, one small partition per batch.
+        """
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        marks = self.spark.createDataFrame([(b, attempt, None, None, now) for b in batches], COMMITS)
+        if files is not None:
+            listed = files.select(F.col("batch_id").cast("date"), F.lit(attempt).alias("attempt"), "feed",
+                                  "file_name", F.lit(now).cast("timestamp").alias("committed_at"))
+            marks = marks.unionByName(listed)
+        (marks.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "attempt").parquet(self.path("_commits")))
 
     # -- tables ----------------------------------------------------------
-    def write_batch(self, name: str, df: DataFrame, batch_id: dt.date, order: list | None = None) -> None:
-        """Write (or rewrite) one batch partition of a ledger table."""
-        out = df.withColumn("batch_id", F.lit(batch_id).cast("date"))
+    def write_batches(self, name: str, df: DataFrame, attempt: str, order: list | None = None) -> None:
+        """Write the rows of every ``batch_id`` in ``df`` under this attempt's partitions."""
+        out = df.withColumn("attempt", F.lit(attempt))
         if order:
-            out = out.orderBy(*order)
+            out = out.orderBy("batch_id", *order)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(name)))
+         .partitionBy("batch_id", "attempt").parquet(self.path(name)))
 
-    def read(self, name: str, batches: list[dt.date] | None = None, keep_batch: bool = True) -> DataFrame:
-        """Committed rows of a ledger table (partition-pruned to committed batches)."""
-        schema = with_batch(LEDGER_TABLES[name])
-        committed = self.committed_batches() if batches is None else batches
-        p = self.path(name)
-        if not committed or not _exists(self.spark, p):
-            df = empty(self.spark, schema)
-        else:
-            df = self.spark.read.schema(schema).parquet(p).where(F.col("batch_id").isin(committed))
-        return df if keep_batch else df.drop("batch_id")
+    def write_batch(self, name: str, df: DataFrame, batch_id: dt.date, attempt: str,
+                    order: list | None = None) -> None:
+        """Write one batch's rows under this attempt."""
+        self.write_batches(name, df.withColumn("batch_id", F.lit(batch_id).cast("date")), attempt, order)
 
-    def read_uncommitted(self, name: str, batch_id: dt.date) -> DataFrame:
-        """One written batch partition, before its commit (used to chain outputs)."""
+    def _read(self, name: str, pairs: list[tuple]) -> DataFrame:
         schema = with_batch(LEDGER_TABLES[name])
         p = self.path(name)
-        if not _exists(self.spark, p):
+        if not pairs or not _exists(self.spark, p):
             return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(p).where(F.col("batch_id") == F.lit(batch_id).cast("date"))
+        df = self.spark.read.schema(schema).option("basePath", p).parquet(p)
+        batches = sorted({b for b, _ in pairs})
+        attempts = sorted({a for _, a in pairs})
+        df = df.where(F.col("batch_id").isin(batches) & F.col("attempt").isin(attempts))
+        if len(attempts) > 1:
+            keys = [f"{b.isoformat()}/{a}" for b, a in pairs]
+            df = df.where(F.concat_ws("/", F.col("batch_id").cast("string"), F.col("attempt")).isin(keys))
+        return df
+
+    def read(self, name: str, batches: list[dt.date] | None = None, keep_batch: bool = True) -> DataFrame:
+        """Committed rows of a ledger table (partition-pruned to committed batches)."""
+        pairs = self.committed()
+        if batches is not None:
+            pairs = [(b, a) for b, a in pairs if b in set(batches)]
+        df = self._read(name, pairs).drop("attempt")
+        return df if keep_batch else df.drop("batch_id")
+
+    def read_attempt(self, name: str, batches: list[dt.date], attempt: str) -> DataFrame:
+        """Rows an attempt wrote for ``batches``, before they are committed."""
+        return self._read(name, [(b, attempt) for b in batches]).drop("attempt")
 
-    def write_stage(self, df: DataFrame, batch_id: dt.date) -> DataFrame:
-        """Write a batch's reconciled rows once and read them back, cutting lineage."""
-        p = self.path(f"_staging/batch_id={batch_id.isoformat()}")
-        df.write.mode("overwrite").partitionBy("kind").parquet(p)
+    def write_stage(self, df: DataFrame, attempt: str) -> DataFrame:
+        """Write an attempt's reconciled rows once and read them back, cutting lineage."""
+        p = self.path(f"_staging/attempt={attempt}")
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind").parquet(p)
         return self.spark.read.parquet(p)
 
     def replace(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
         """Replace a whole table (the inventory plan) and read it back."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         return self.spark.read.schema(schema).parquet(self.path(name))
