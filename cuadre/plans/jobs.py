@@ -346,3 +346,22 @@ def inventory_plan_as_of_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The plan at every warehouse snapshot date, with only sales known by then."""
     c = chain(spark, root)
     return backtest.plan_as_of_snapshots(c.feeds, c.ledger())
+
+
+def reference_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Operations grouped into purchase clusters through shared references, orders and packs."""
+    c = chain(spark, root)
+    return reports.reference_clusters(c.activities(), c.settlement())
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units per SKU for the 28 days after the last sale, learned from the ledger."""
+    from cuadre.plans.forecast import demand_forecast as forecast
+    return forecast(_ledger(spark, root))
+
+
+def refund_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per approved operation: the modelled chance of a later refund."""
+    from cuadre.plans.risk import refund_risk
+    c = chain(spark, root)
+    return refund_risk(c.activities(), c.report())

@@ -354,3 +354,23 @@ def stockout_risk(plan: DataFrame, lead_time_days: float = 20.0) -> DataFrame:
     """Selling SKUs whose cover does not reach the arrival of a new order."""
     rows = plan.where((F.col("units_sold") > 0) & (F.col("days_of_inv") <= lead_time_days))
     return rows.select("sku", "Total", "units_sold", "days_of_inv", "suggested_order", "inventory_time_group")
+
+
+# -- purchase clusters -----------------------------------------------------------
+
+def reference_clusters(deduped: DataFrame, settlement: DataFrame) -> DataFrame:
+    """Payment operations grouped into purchase clusters linked by reference, order or pack."""
+    from cuadre.operators.graph import connected_components
+
+    nodes = deduped.select(F.col("operation_id").alias("node")).distinct()
+    by_ref = deduped.where(F.col("external_reference").isNotNull()).select(
+        F.col("operation_id").alias("node"), F.concat(F.lit("r:"), F.col("external_reference")).alias("key"))
+    by_order = deduped.where(F.col("order_id").isNotNull()).select(
+        F.col("operation_id").alias("node"), F.concat(F.lit("o:"), F.col("order_id")).alias("key"))
+    packs = settlement.where(F.col("PACK_ID").isNotNull()).select(
+        F.col("SOURCE_ID").alias("node"), F.concat(F.lit("p:"), F.col("PACK_ID")).alias("key"))
+    packs = packs.join(nodes, "node", "left_semi")
+    comps = connected_components(nodes, by_ref.unionByName(by_order).unionByName(packs))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(sizes, "component").select(F.col("node").alias("operation_id"),
+                                                 F.col("component").alias("cluster_id"), "cluster_size")

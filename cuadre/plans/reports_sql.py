@@ -165,3 +165,18 @@ INVENTORY_BUCKET_SUMMARY_SQL = with_chain(*_PLAN) + (
 STOCKOUT_RISK_SQL = with_chain(*_PLAN) + (
     "SELECT sku, Total, units_sold, days_of_inv, suggested_order, inventory_time_group FROM plan "
     "WHERE units_sold > 0 AND days_of_inv <= 20")
+
+
+# Components need a fixed point, which the reference query reaches by
+# repeated relabelling in a recursive CTE over node pairs.
+REFERENCE_CLUSTERS_SQL = with_chain(*_THROUGH_DEDUP, SETTLEMENT_CTE) + (
+    ", nodes AS (SELECT DISTINCT operation_id AS node FROM dedup), "
+    "links AS (SELECT DISTINCT operation_id AS node, 'r:' || external_reference AS key FROM dedup "
+    "WHERE external_reference IS NOT NULL UNION SELECT DISTINCT operation_id, 'o:' || order_id FROM dedup "
+    "WHERE order_id IS NOT NULL UNION SELECT DISTINCT SOURCE_ID, 'p:' || PACK_ID FROM stl "
+    "WHERE PACK_ID IS NOT NULL AND SOURCE_ID IN (SELECT node FROM nodes)), "
+    "pairs AS (SELECT DISTINCT a.node AS a, b.node AS b FROM links a JOIN links b ON a.key = b.key), "
+    "reach AS (SELECT * FROM (WITH RECURSIVE r(node, comp) AS (SELECT node, node FROM nodes UNION "
+    "SELECT p.b, r.comp FROM r JOIN pairs p ON p.a = r.node) SELECT node, min(comp) AS cluster_id FROM r "
+    "GROUP BY node)) "
+    "SELECT node AS operation_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM reach")
