@@ -32,6 +32,27 @@ FEED_FILES = (
     ("product_costs", "Product_Costs_New", "xlsx"),
 )
 
+# Spreadsheet exports: the heading that marks each feed's header row, and the
+# exported heading of each column, as the marketplace and the seller's sheets
+# write them. Columns without a known exported heading keep their own name.
+WORKBOOK_FEEDS = {
+    "settlement": ("SOURCE_ID", {}),
+    "sales_report": ("# de venta", {
+        "sale_number": "# de venta", "sale_date": "Fecha de venta", "state": "Estado", "units": "Unidades",
+        "revenue_products": "Ingresos por productos (COP)", "revenue_shipping": "Ingresos por envío (COP)",
+        "sale_fee_and_taxes": "Cargo por venta e impuestos", "shipping_costs": "Costos de envío",
+        "cancellations_refunds": "Anulaciones y reembolsos (COP)", "total": "Total (COP)", "sku": "SKU",
+        "listing_number": "# de publicación", "listing_title": "Título de la publicación", "variant": "Variante",
+        "unit_price": "Precio unitario de venta de la publicación (COP)", "listing_type": "Tipo de publicación",
+        "sales_channel": "Canal de venta"}),
+    "warehouse_stock": ("Código ML", {
+        "ml_code": "Código ML", "listing_id": "ID de publicación", "stock_total": "Stock total almacenado"}),
+    "home_stock": ("CÓD ML / SKU", {
+        "sku": "CÓD ML / SKU", "listing_id": "# Publicacion", "provider": "Provider", "title": "Title",
+        "reference": "Referencia", "detail": "Detalle", "state": "Estado", "home_units": "Inventario CASA"}),
+    "product_costs": ("# Publicacion", {"listing_number": "# Publicacion", "total_cost": "Total costo COP"}),
+}
+
 # Folder of the drop area in listed paths; only its top-level files are read.
 DROP_FOLDER = "BI/"
 
