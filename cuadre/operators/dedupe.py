@@ -8,22 +8,47 @@ so a group with very many copies never lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINEAGE = ("file_date", "file_name", "line_no")
 
 
+# Line numbers stay below this; a file's sequence number is packed above it.
+_LINE_SPAN = 1 << 31
+MAX_BROADCAST_FILES = 2_000_000
+
+
+def file_sequence(df: DataFrame) -> DataFrame:
+    """The distinct export files of ``df`` numbered in (file_date, file_name) order.
+
+    One row per file, so it is small; it is checkpointed and broadcast when
+    its checked size allows.
+    """
+    from cuadre.sources.catalog import materialize_small
+
+    files = df.select("file_date", "file_name").distinct()
+    files = files.withColumn("_seq", F.row_number().over(Window.orderBy("file_date", "file_name")).cast("long"))
+    return materialize_small(files, MAX_BROADCAST_FILES)
+
+
 def keep_latest_copy(df: DataFrame, lineage=LINEAGE) -> DataFrame:
     """One row per group of rows equal in all non-lineage columns (nulls equal).
 
     The survivor is the copy with the greatest ``file_date``, then
     ``file_name``, then ``line_no``; output keeps the input column order.
+    The order is packed into one long (file sequence number, line number),
+    so the maximum is a fixed-width hash aggregate, combined map-side before
+    the shuffle; the winning file is looked up again in the small file table.
     """
     business = [c for c in df.columns if c not in lineage]
-    newest = F.max(F.struct(*[F.col(c) for c in lineage])).alias("_newest")
-    out = df.groupBy(*business).agg(newest)
-    return out.select(*business, *[F.col(f"_newest.{c}").alias(c) for c in lineage]).select(*df.columns)
+    files = file_sequence(df)
+    keyed = df.join(files.select("file_name", "_seq"), "file_name")
+    packed = F.col("_seq") * F.lit(_LINE_SPAN) + F.col("line_no").cast("long")
+    out = keyed.groupBy(*business).agg(F.max(packed).alias("_k"))
+    out = out.select(*business, F.floor(F.col("_k") / F.lit(_LINE_SPAN)).cast("long").alias("_seq"),
+                     F.pmod(F.col("_k"), F.lit(_LINE_SPAN)).cast("int").alias("line_no"))
+    return out.join(files, "_seq").select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: list[str], payload: list[str]) -> DataFrame:

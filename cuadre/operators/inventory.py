@@ -60,12 +60,11 @@ def sku_demand(ledger: DataFrame, params: PlanParams = PlanParams(), small_last_
     rows = ledger.select("SKU", "date_created", "quantity")
     inside = rows.join(lk, rows["SKU"].eqNullSafe(lk["_sku"]), "inner").where(
         (F.col("date_created") >= F.col("_start")) & (F.col("date_created") <= F.col("_last")))
-    units = inside.groupBy("SKU").agg(F.sum("quantity").alias("_units"))
-    out = last.join(units, last["SKU"].eqNullSafe(units["SKU"]), "left").select(
-        last["SKU"],
-        F.when(last["SKU"].isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_units"), F.lit(0.0))).alias("units_sold"),
-        "date_last_sale", "start_date_range")
-    return out
+    # every SKU's own last sale lies inside its window, so this has one row per SKU
+    out = inside.groupBy("SKU").agg(F.sum("quantity").alias("_units"), F.max("_last").alias("date_last_sale"),
+                                    F.max("_start").alias("start_date_range"))
+    units = F.when(F.col("SKU").isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_units"), F.lit(0.0)))
+    return out.select("SKU", units.alias("units_sold"), "date_last_sale", "start_date_range")
 
 
 def add_plan_measures(rows: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:

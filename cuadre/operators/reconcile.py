@@ -60,6 +60,18 @@ def _and(a, b):
     return b if a is None else (a if b is None else a & b)
 
 
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str, condition) -> DataFrame:
+    """Left outer join where rows with a null ``key`` skip the join.
+
+    A null key matches nothing, but a left outer join would still shuffle all
+    such rows to the one partition that null hashes to; here they bypass the
+    join and get the right side's columns as nulls.
+    """
+    keyed = left.where(F.col(key).isNotNull())
+    joined = keyed.join(right, condition(keyed), "left")
+    return joined.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def enrich_with_settlement(activities: DataFrame, settlement: DataFrame, by: tuple = ()) -> DataFrame:
     """Pair each non-refunded payment row with its settlement movements.
 
@@ -222,19 +234,19 @@ def add_quantity_channel(rows: DataFrame, report: DataFrame, params: LedgerParam
     keys = [F.col(k).alias("_b_" + k) for k in by]
     by_order = report.select(*keys, F.col("sale_number").alias("_order_key"), F.col("units").alias("_q1"),
                              F.col("sales_channel").alias("_c1"))
-    j = rows.join(by_order, _and(rows["order_id"] == by_order["_order_key"], _same(rows, by_order, by, "_b_")), "left")
+    j = left_join_keyed(rows, by_order, "order_id", lambda left: _and(
+        left["order_id"] == by_order["_order_key"], _same(left, by_order, by, "_b_")))
     j = j.withColumns({"quantity": F.coalesce(F.col("_q1"), F.lit(0.0)), "marketplace": F.col("_c1")})
-    j = j.select(*QUANTIFIED_ORDER, *[rows[k] for k in by])
+    j = j.select(*QUANTIFIED_ORDER, *by)
 
     done = j.where(F.col("quantity") != 0)
     pending = j.where(F.col("quantity") == 0)
     by_pack = report.where(F.col("units").isNotNull() & (F.col("units") != 0)).select(
         *[F.col(k).alias("_b_" + k) for k in by],
         F.col("sale_number").alias("_pack_key"), F.col("units").alias("_q2"), F.col("sales_channel").alias("_c2"))
-    p = pending.join(by_pack, _and(pending["pack_id"] == by_pack["_pack_key"], _same(pending, by_pack, by, "_b_")),
-                     "left")
-    p = p.withColumns({"quantity": F.col("_q2"), "marketplace": F.col("_c2")}).select(
-        *QUANTIFIED_ORDER, *[pending[k] for k in by])
+    p = left_join_keyed(pending, by_pack, "pack_id", lambda left: _and(
+        left["pack_id"] == by_pack["_pack_key"], _same(left, by_pack, by, "_b_")))
+    p = p.withColumns({"quantity": F.col("_q2"), "marketplace": F.col("_c2")}).select(*QUANTIFIED_ORDER, *by)
     out = done.unionByName(p)
     return out.withColumns({
         "quantity": F.coalesce(F.col("quantity"), F.lit(0.0)),
