@@ -38,6 +38,21 @@ def ledger_write_order() -> list:
     return [F.asc_nulls_last(c) for c in LEDGER_WRITE_ORDER]
 
 
+def _stage(method):
+    """Build a chain stage once per chain, so every consumer shares one plan."""
+    name = method.__name__
+
+    def wrapper(self):
+        memo = self.__dict__.setdefault("_memo", {})
+        if name not in memo:
+            memo[name] = method(self)
+        return memo[name]
+
+    wrapper.__name__ = name
+    wrapper.__doc__ = method.__doc__
+    return wrapper
+
+
 @dataclass(frozen=True)
 class Chain:
     """Lazily evaluated stages of the chain for one set of clean feeds."""
@@ -50,38 +65,48 @@ class Chain:
     def lines(self) -> DataFrame:
         return self.activity_lines if self.activity_lines is not None else self.feeds.activities
 
+    @_stage
     def normalized(self) -> DataFrame:
         return normalize.normalize_activities(self.lines(), self.by)
 
+    @_stage
     def activities(self) -> DataFrame:
         return dedupe.dedupe_activities(self.normalized())
 
+    @_stage
     def settlement(self) -> DataFrame:
         return dedupe.dedupe_settlement(self.feeds.settlement)
 
+    @_stage
     def report(self) -> DataFrame:
         return dedupe.dedupe_sales_report(self.feeds.sales_report, self.by)
 
+    @_stage
     def enriched(self) -> DataFrame:
         return reconcile.enrich_with_settlement(self.activities(), self.settlement(), self.by)
 
+    @_stage
     def allocated(self) -> DataFrame:
         return reconcile.allocate_shipping(self.enriched(), self.params, self.by)
 
+    @_stage
     def reconciled(self) -> DataFrame:
         return reconcile.reconcile_net_gross(self.allocated(), self.by)
 
     def cancelled(self) -> DataFrame:
         return cancelled_log(self.reconciled(), self.params, self.by)
 
+    @_stage
     def live(self) -> DataFrame:
         """Non-cancelled reconciled rows plus the refunded rows (refund union)."""
         keep = self.reconciled().where(~reconcile.cancelled_flag(self.params))
         return keep.unionByName(reconcile.refunded_rows(self.activities(), self.by))
 
+    @_stage
     def ledger(self) -> DataFrame:
         return ledger_from_live(self.live(), self.report(), self.feeds.product_costs, self.params, self.by)
 
+    @_stage
     def stage(self) -> DataFrame:
         """Reconciled rows tagged live / cancelled / refunded, for writing once."""
         rec = self.reconciled()

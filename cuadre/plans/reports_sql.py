@@ -104,10 +104,11 @@ ORPHAN_SHIPPING_ROWS_SQL = with_chain(*_THROUGH_DEDUP) + (
     "AND x.external_reference IS NOT DISTINCT FROM s.external_reference)")
 
 LATE_REFUNDS_SQL = with_chain(*_THROUGH_DEDUP) + (
-    "SELECT operation_id, arg_min(status, (file_date, file_name, line_no)) AS first_status, "
+    "SELECT operation_id, arg_min({'s': status}, (file_date, file_name, line_no)).s AS first_status, "
     "arg_min(file_date, (file_date, file_name, line_no)) AS first_file_date, "
     "min(file_date) FILTER (WHERE status = 'refunded') AS refund_file_date, "
-    "arg_max(amount_refunded, (file_date, file_name, line_no)) FILTER (WHERE status = 'refunded') AS amount_refunded "
+    "arg_max({'a': amount_refunded}, (file_date, file_name, line_no)) FILTER (WHERE status = 'refunded').a "
+    "AS amount_refunded "
     "FROM dedup GROUP BY operation_id HAVING min(file_date) FILTER (WHERE status IS DISTINCT FROM 'refunded') "
     "< max(file_date) FILTER (WHERE status = 'refunded')")
 
