@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cuadre.plans.ledger_sql import (_THROUGH_LEDGER, CATALOG_CTE, DEDUPED_CTE, ENRICHED_CTE, ALLOCATED_CTE,
+from cuadre.plans.ledger_sql import (_THROUGH_LEDGER, DEDUPED_CTE, ENRICHED_CTE, ALLOCATED_CTE,
                                      LEDGER_CTE, LIVE_CTE, NORMALIZED_CTE, OVERRIDDEN_CTE, QUANTIFIED_CTE,
                                      RECONCILED_CTE, REPORT_CTE, ROLLED_CTE, SETTLEMENT_CTE, usable_ctes, with_chain)
 
@@ -43,4 +43,3 @@ INVENTORY_PLAN_AS_OF_SNAPSHOTS_SQL = with_chain(*_THROUGH_LEDGER, _SNAPSHOTS) +
     "WHEN days_of_inv <= 60 THEN '1 - 2 meses' WHEN days_of_inv <= 90 THEN '2 - 3 meses' "
     "WHEN days_of_inv <= 180 THEN '3 - 6 meses' ELSE '> 6 meses' END AS inventory_time_group FROM p3")
 
-__all__ = ["NEW_SALES_ANTI_JOIN_SQL", "INVENTORY_PLAN_AS_OF_SNAPSHOTS_SQL", "CATALOG_CTE"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cuadre.config import LedgerParams
 from cuadre.operators import dedupe, normalize, reconcile, rollup
-from cuadre.schemas import CANCELLED_SALES, SALES_LEDGER
+from cuadre.schemas import CANCELLED_SALES
 from cuadre.sources.catalog import CleanFeeds, materialize_small
 from cuadre.sources.tables import LedgerStore, new_attempt
 
@@ -183,7 +183,6 @@ def cold_start_batch_id(feeds: CleanFeeds) -> dt.date:
     return row.d or dt.date(1970, 1, 1)
 
 
-__all__ = ["Chain", "cancelled_log", "ledger_from_live", "run_batch", "drop_loaded_references", "SALES_LEDGER"]
 
 
 def append_new_sales(store: LedgerStore, feeds: CleanFeeds, batch_id: dt.date,
