@@ -77,6 +77,16 @@ def materialize_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(stored) if n <= max_rows else stored
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a base table for broadcast when a count shows it under ``max_rows``.
+
+    For a table read straight from Parquet the count comes from file
+    metadata, so checking the bound costs one small job and no copy.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 @dataclass(frozen=True)
 class CleanFeeds:
     """Feeds restricted to usable files, each dated line stamped with ``file_date``."""
