@@ -365,3 +365,8 @@ def refund_risk_model(spark: SparkSession, root: str) -> DataFrame:
     from cuadre.plans.risk import refund_risk
     c = chain(spark, root)
     return refund_risk(c.activities(), c.report())
+
+
+def channel_fee_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Fee, shipping and net rates of gross per month and channel, over sales without refunds."""
+    return reports.channel_fee_rates(_ledger(spark, root))

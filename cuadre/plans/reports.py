@@ -374,3 +374,25 @@ def reference_clusters(deduped: DataFrame, settlement: DataFrame) -> DataFrame:
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(F.col("node").alias("operation_id"),
                                                  F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def channel_fee_rates(ledger: DataFrame) -> DataFrame:
+    """Fee, seller shipping and net as shares of gross per month and channel.
+
+    Only rows without a refund count: a refund shows the refunded amount as
+    gross with every deduction zeroed, which would dilute the rates.
+    """
+    rows = ledger.where(F.col("amount_refunded") == 0)
+    out = rows.groupBy(month_start(F.col("date_created")).alias("month"), "marketplace").agg(
+        F.countDistinct("order_id").alias("orders"),
+        total(sum_or_zero(F.col("transaction_amount"))).alias("gross"),
+        total(sum_or_zero(F.col("marketplace_fee"))).alias("fees"),
+        total(sum_or_zero(F.col("shipping_cost_by_seller"))).alias("seller_shipping"),
+        total(sum_or_zero(F.col("net_received_amount"))).alias("net"))
+
+    def share(c):
+        return F.when(F.col("gross") != 0, F.col(c).cast("double") / F.col("gross").cast("double"))
+
+    return out.select("month", "marketplace", "orders", "gross", "fees", "seller_shipping", "net",
+                      share("fees").alias("fee_rate"), share("seller_shipping").alias("shipping_rate"),
+                      share("net").alias("net_rate"))

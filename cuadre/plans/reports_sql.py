@@ -181,3 +181,14 @@ REFERENCE_CLUSTERS_SQL = with_chain(*_THROUGH_DEDUP, SETTLEMENT_CTE) + (
     "SELECT p.b, r.comp FROM r JOIN pairs p ON p.a = r.node) SELECT node, min(comp) AS cluster_id FROM r "
     "GROUP BY node)) "
     "SELECT node AS operation_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM reach")
+
+CHANNEL_FEE_RATES_SQL = with_chain(*_THROUGH_LEDGER) + (
+    "SELECT month, marketplace, orders, gross, fees, seller_shipping, net, "
+    "CASE WHEN gross <> 0 THEN CAST(fees AS DOUBLE) / CAST(gross AS DOUBLE) END AS fee_rate, "
+    "CASE WHEN gross <> 0 THEN CAST(seller_shipping AS DOUBLE) / CAST(gross AS DOUBLE) END AS shipping_rate, "
+    "CASE WHEN gross <> 0 THEN CAST(net AS DOUBLE) / CAST(gross AS DOUBLE) END AS net_rate FROM ("
+    "SELECT CAST(date_trunc('month', date_created) AS DATE) AS month, marketplace, count(DISTINCT order_id) AS orders, "
+    + ", ".join(f"{_sum0(src)} AS {name}" for name, src in (
+        ("gross", "transaction_amount"), ("fees", "marketplace_fee"), ("seller_shipping", "shipping_cost_by_seller"),
+        ("net", "net_received_amount")))
+    + " FROM ledger WHERE amount_refunded = 0 GROUP BY 1, 2)")
