@@ -1,40 +1,62 @@
-"""Connected components of a node-key graph by iterative minimum-label propagation.
-
-Nodes link through shared keys (a reference, an order, a pack). Each round
-sends every node's label to its keys (``min`` per key) and back to the nodes
-(``min`` per node); both are partial aggregates, so a key shared by very many
-nodes is reduced map-side. Rounds repeat until no label changes - as many as
-the longest chain needs - and each round's labels are checkpointed to the
-shared checkpoint folder, so the lineage stays one round deep and a lost
-executor recomputes one round only.
+"""Connected components by alternating stars.
+
+Each round links every node's larger neighbours to its least neighbour, then its smaller ones
+likewise, so paths shrink to stars in a number of rounds that grows with the logarithm of their
+length. Least neighbours are partial aggregates, so a node with very many links is reduced where
+its links are. Each round is written to the shared checkpoint folder: the lineage stays one round
+deep, and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _written(table: DataFrame) -> DataFrame:
+    path = f"{checkpoint_root(table.sparkSession).rstrip('/')}/components-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def _to_least(links: DataFrame) -> DataFrame:
+    """Each (a, b) with the least of a and all its b."""
+    return links.join(links.groupBy("a").agg(F.min("b").alias("least")), "a").withColumn("least", F.least("a", "least"))
+
+
+def least_reachable(links: DataFrame) -> DataFrame:
+    """(node, component): for every node that the pairs (a, b) link to another, the least node it reaches.
+
+    Links count in both directions; a null end or a node's link to itself links nothing. Rounds
+    repeat until none changes a link.
+    """
+    stars = _written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or not now[0]:
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                stars.select("b", "b").distinct())
+        state = now
+        both = stars.union(stars.select("b", "a"))
+        large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = _to_least(large)
+        stars = _written(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
+                         .select("x.*").where("a != b").distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the least node of each node's connected component.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``key`` (one
-    row per node-key link). Nodes without keys are components of their own.
+    ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``key`` (one row per node-key
+    link), and nodes that share a key are linked. Nodes without keys are components of their own.
     """
-    checkpoint_root(nodes.sparkSession)
-    links = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = links.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("offered"))
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    edges = edges.select("node", "key")
+    first = edges.groupBy("key").agg(F.min("node").alias("b"))
+    found = least_reachable(edges.join(first, "key").select(F.col("node").alias("a"), "b"))
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
