@@ -13,6 +13,8 @@ import pyarrow.compute
 
 _GAP = np.zeros(256, bool)
 _GAP[[32, *range(9, 14)]] = True
+#: The same for words of letters and digits alone; all bytes of other alphabets count as letters.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _VALUE = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 #: The bytes' values where capitals count.
 EXACT = _VALUE.copy()
@@ -54,11 +56,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where each word begins and ends in the bytes, and the number of each text's first word."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
-    inside = ~_GAP[data]
+    inside = ~gap[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
@@ -89,10 +91,10 @@ def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, values: n
     return mix(out)
 
 
-def hashed_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array | pa.ChunkedArray, gap: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
     """(hashes of all words of all texts in order, the number of each text's first word)."""
     data, bounds = text_bytes(texts)
-    begins, ends, first = word_spans(data, bounds)
+    begins, ends, first = word_spans(data, bounds, gap)
     return hash_spans(data, begins, ends), first
 
 
