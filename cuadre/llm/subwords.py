@@ -44,7 +44,7 @@ class Vocabulary:
                         for k in range(1, len(p)) if p[:k] in plain and p[k:] in plain)
         self.pairs, self.ranks, self.merged = (np.array(x, np.int64) for x in zip(*merges))
         slot = self._slot(self.pairs)
-        self.slots = np.zeros(1 << 20, np.int64)  # where each pair is, or -1 if several share the slot
+        self.slots = np.zeros(1 << 20, np.int32)  # where each pair is, or -1 if several share the slot
         self.slots[slot] = np.where(np.bincount(slot, minlength=1 << 20)[slot] > 1, -1, np.arange(len(slot)))
         raw = [b"" if model.is_control(i) else bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.text, self.ends = np.frombuffer(b"".join(raw), np.uint8), np.cumsum([len(r) for r in raw])
@@ -208,7 +208,7 @@ def encode_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", mo
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(id).cast("string")).alias("key"))
 
     def run(batches):
-        for batch in small_batches(batches, "text", 1 << 23):
+        for batch in small_batches(batches, "text", 1 << 22):
             pieces = encode(v, batch.column("text"), batch.column("key").to_numpy().view(np.uint64), chance, seed, draws)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pieces], ["doc_id", "text", "pieces"])
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, pieces array<int>")
@@ -219,6 +219,6 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
     v = _vocabulary(model_file)
 
     def run(batches):
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             yield batch.append_column("decoded", decode(v, batch.column("pieces")))
     return encoded.mapInArrow(run, f"doc_id {encoded.schema['doc_id'].dataType.simpleString()}, text string, pieces array<int>, decoded string")
