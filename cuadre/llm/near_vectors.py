@@ -104,13 +104,15 @@ def _compare(q: Quantiser, least_cosine: float):
                 continue
             cell = np.full(len(held), table.column("list")[0].as_py())
             codes, off = q.residual_codes(x[held], cell)
-            linked = np.zeros((len(asking), len(held)), bool)
-            for row, own in enumerate(asking):
-                parts = _parts((x[own] - q.coarse[cell[0]])[None], q.codes)
-                tables = [((c - p) ** 2).sum(1) for p, c in zip(parts, q.codes)]
-                about = np.sqrt(sum(t[k] for t, k in zip(tables, codes.T)))
-                near = np.flatnonzero(about <= radius + off)
-                linked[row, near] = x[held[near]] @ x[own] >= least_cosine
+            about = np.zeros((len(asking), len(held)))
+            for part, centroids, own in zip(_parts(x[asking] - q.coarse[cell[0]], q.codes), q.codes, codes.T):
+                about += ((part**2).sum(1)[:, None] + (centroids**2).sum(1) - 2 * part @ centroids.T)[:, own]
+            linked = about <= (radius + off) ** 2
+            rows, columns = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+            if not len(rows):
+                continue
+            asking, held, linked = asking[rows], held[columns], linked[np.ix_(rows, columns)]
+            linked &= x[asking] @ x[held].T >= least_cosine
             linked &= ids[asking][:, None] != ids[held]
             links = linked @ copies[held]
             mine, theirs, old = ids[asking], ids[held], None
