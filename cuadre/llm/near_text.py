@@ -22,7 +22,9 @@ from cuadre.operators.graph import least_reachable
 
 BANDS, ROWS, SKETCH_BITS = 32, 6, 512
 #: Members of a bucket in one block; two blocks meet in a task.
-BLOCK = 512
+BLOCK = 1024
+#: Bits of the map by which tasks pick out the documents that need full sets: 2 MB at any size.
+PICK_BITS = 1 << 24
 
 _RANDOM = np.random.default_rng(7)
 _FLIP = _RANDOM.integers(0, 2**63, BANDS * ROWS, np.uint64)
@@ -109,9 +111,25 @@ def _close(far: int):
     return run
 
 
-def _sets(width: int):
+def _picked(ids: DataFrame) -> np.ndarray:
+    """A map of hashed ids, of fixed size, gathered as words of 64 bits."""
+    place = F.xxhash64("doc_id").bitwiseAND(PICK_BITS - 1)
+    words = (ids.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 as int))").alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
+    out = np.zeros(PICK_BITS // 64, np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out
+
+
+def _sets(width: int, picked: np.ndarray):
     def run(batches):
-        for batch in small_batches(batches, "text"):
+        for batch in batches:
+            place = batch.column("key").to_numpy() & (PICK_BITS - 1)
+            wanted = picked[place >> 6] >> (place & 63) & 1 == 1
+            yield from sets_of(small_batches([batch.filter(pa.array(wanted))], "text"))
+
+    def sets_of(batches):
+        for batch in batches:
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
     return run
@@ -179,7 +197,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
     together = lambda rows: rows.repartition("block").sortWithinPartitions("block")
     close = written(together(blocks.join(firsts.select("doc_id", "sketch"), "doc_id"))
                     .mapInArrow(_close(_far_bits(percent / 100)), "block long, doc_id long"), "close-sketches")
-    sets = docs.join(close.select("doc_id").distinct(), "doc_id").mapInArrow(_sets(width), "doc_id long, shingles binary")
+    sets = (docs.where("doc_id is not null").withColumn("key", F.xxhash64("doc_id"))
+            .mapInArrow(_sets(width, _picked(close.select("doc_id"))), "doc_id long, shingles binary"))
     links = together(close.join(sets, "doc_id")).mapInArrow(_links(percent), "a long, b long")
 
     found = least_reachable(links).withColumnRenamed("node", "class")
