@@ -87,7 +87,7 @@ def train(examples: list[np.ndarray], labels: np.ndarray, features: int, rate: f
 
     for _ in range(passes):
         for own, label in zip(examples, labels):
-            at = np.append(own, features)
+            at = np.append(np.asarray(own, np.int64), features)
             w = weights(at)
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             z[at] += slope - (np.sqrt(n[at] + slope**2) - np.sqrt(n[at])) / rate * w
