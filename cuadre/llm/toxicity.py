@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.shared import written
 from cuadre.llm.words import PUNCTUATION, hashed_words, mix, small_batches
 
 
@@ -53,26 +52,38 @@ def _sieve(table: np.ndarray) -> np.ndarray:
     return sieve
 
 
-def _toxic_features(batches):
-    for batch in small_batches(batches, "text"):
-        keys, owners = _features(batch.column("text"))
-        order = np.lexsort((owners, keys))
-        keys, owners = keys[order], owners[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-        keys, texts = np.unique(keys[new], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(texts)], ["key", "texts"])
+def _drawn(batches, draws: np.ndarray):
+    """The texts whose draw is in the sorted sample, with their places in it."""
+    for batch in batches:
+        own = batch.column("draw").to_numpy()
+        at = np.minimum(np.searchsorted(draws, own), max(len(draws) - 1, 0))
+        hit = draws[at] == own if len(draws) else np.zeros(len(own), bool)
+        yield from small_batches([batch.append_column("place", pa.array(at)).filter(pa.array(hit))], "text")
 
 
-def _examples(table: np.ndarray):
+def _toxic_features(draws: np.ndarray):
+    return lambda batches: (_count_features(batch) for batch in _drawn(batches, draws))
+
+
+def _count_features(batch: pa.RecordBatch) -> pa.RecordBatch:
+    keys, owners = _features(batch.column("text"))
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+    keys, texts = np.unique(keys[new], return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(texts)], ["key", "texts"])
+
+
+def _examples(table: np.ndarray, draws: np.ndarray):
     sieve = _sieve(table)
 
     def run(batches):
-        for batch in small_batches(batches, "text"):
+        for batch in _drawn(batches, draws):
             owners, at = _known(*_features(batch.column("text")), table, sieve)
             edges = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(at.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("draw"), batch.column("toxic"), lists], ["draw", "toxic", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("place"), lists], ["place", "features"])
     return run
 
 
@@ -103,17 +114,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     Features come from toxic texts, where ``least_texts`` of them must hold one. Rows with a null id or label teach
     nothing. Without any toxic example every text scores the same.
     """
-    draw = F.xxhash64(F.col("doc_id").cast("string"))
-    sample = written(labels.where("doc_id is not null and toxic is not null")
-                     .select("doc_id", F.col("toxic").cast("double").alias("toxic"), draw.alias("draw"))
-                     .orderBy("draw", "doc_id", "toxic").limit(most_texts), "toxicity-sample")
-    texts = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text")).join(sample, "doc_id").select("draw", "toxic", "text")
-    found = (texts.where("toxic > 0").mapInArrow(_toxic_features, "key long, texts long")
+    draw = lambda id: F.xxhash64(F.col(id).cast("string")).alias("draw")
+    sample = (labels.where("doc_id is not null and toxic is not null").groupBy(draw("doc_id")).agg(F.max(F.col("toxic").cast("double")).alias("toxic"))
+              .orderBy("draw").limit(most_texts).toPandas())
+    draws, toxic = sample["draw"].to_numpy(np.int64), sample["toxic"].to_numpy(float)
+    texts = docs.where(F.col(id).isNotNull()).select(draw(id), F.col(text).alias("text"))
+    found = (texts.mapInArrow(_toxic_features(draws[toxic > 0]), "key long, texts long")
              .groupBy("key").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least_texts).select("key").toPandas())
     table = np.sort(found["key"].to_numpy(np.int64).view(np.uint64))
-    rows = texts.mapInArrow(_examples(table), "draw long, toxic double, features array<int>").toPandas()
-    rows = rows.iloc[np.argsort(rows["draw"].to_numpy(), kind="stable")]
-    weights, bias = train(list(rows["features"]), rows["toxic"].to_numpy(), len(table))
+    rows = texts.mapInArrow(_examples(table, draws), "place long, features array<int>").toPandas()
+    rows = rows.iloc[np.argsort(rows["place"].to_numpy(np.int64), kind="stable")]
+    weights, bias = train(list(rows["features"]), toxic[rows["place"].to_numpy(np.int64)], len(table))
     kept = weights != 0
     return ToxicityModel(table[kept], weights[kept], bias)
 
