@@ -11,25 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cuadre.session import written
+
 LINEAGE = ("file_date", "file_name", "line_no")
 
 
-# Line numbers stay below this; a file's sequence number is packed above it.
-_LINE_SPAN = 1 << 31
-MAX_BROADCAST_FILES = 2_000_000
+#: A line number takes the low bits of the packed order, a file's sequence number the rest.
+_LINE_BITS = 31
 
 
 def file_sequence(df: DataFrame) -> DataFrame:
     """The distinct export files of ``df`` numbered in (file_date, file_name) order.
 
-    One row per file, so it is small; it is checkpointed and broadcast when
-    its checked size allows.
+    One row per file, written so that Spark sees its size.
     """
-    from cuadre.sources.catalog import materialize_small
-
     files = df.select("file_date", "file_name").distinct()
     files = files.withColumn("_seq", F.row_number().over(Window.orderBy("file_date", "file_name")).cast("long"))
-    return materialize_small(files, MAX_BROADCAST_FILES)
+    return written(files, "file-sequence")
 
 
 def keep_latest_copy(df: DataFrame, lineage=LINEAGE) -> DataFrame:
@@ -44,10 +42,10 @@ def keep_latest_copy(df: DataFrame, lineage=LINEAGE) -> DataFrame:
     business = [c for c in df.columns if c not in lineage]
     files = file_sequence(df)
     keyed = df.join(files.select("file_name", "_seq"), "file_name")
-    packed = F.col("_seq") * F.lit(_LINE_SPAN) + F.col("line_no").cast("long")
+    packed = F.shiftleft("_seq", _LINE_BITS).bitwiseOR(F.col("line_no").cast("long"))
     out = keyed.groupBy(*business).agg(F.max(packed).alias("_k"))
-    out = out.select(*business, F.floor(F.col("_k") / F.lit(_LINE_SPAN)).cast("long").alias("_seq"),
-                     F.pmod(F.col("_k"), F.lit(_LINE_SPAN)).cast("int").alias("line_no"))
+    out = out.select(*business, F.shiftright("_k", _LINE_BITS).alias("_seq"),
+                     F.col("_k").bitwiseAND((1 << _LINE_BITS) - 1).cast("int").alias("line_no"))
     return out.join(files, "_seq").select(*df.columns)
 
 

@@ -9,18 +9,10 @@ deep, and a lost executor costs one round at most.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.session import checkpoint_root
-
-
-def _written(table: DataFrame) -> DataFrame:
-    path = f"{checkpoint_root(table.sparkSession).rstrip('/')}/components-{uuid.uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+from cuadre.session import written
 
 
 def _to_least(links: DataFrame) -> DataFrame:
@@ -34,7 +26,7 @@ def least_reachable(links: DataFrame) -> DataFrame:
     Links count in both directions; a null end or a node's link to itself links nothing. Rounds
     repeat until none changes a link.
     """
-    stars = _written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = written(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     state = None
     while True:
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -45,8 +37,8 @@ def least_reachable(links: DataFrame) -> DataFrame:
         both = stars.union(stars.select("b", "a"))
         large = _to_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         small = _to_least(large)
-        stars = _written(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
-                         .select("x.*").where("a != b").distinct())
+        stars = written(small.select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("x"))
+                         .select("x.*").where("a != b").distinct(), "components")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

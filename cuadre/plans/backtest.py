@@ -63,7 +63,7 @@ def plan_as_of_snapshots(feeds: CleanFeeds, ledger: DataFrame, params: PlanParam
     dates = [r.snapshot_date for r in snaps.select("snapshot_date").collect()]
     if not dates:
         return spark.createDataFrame([], AS_OF_PLAN)
-    lines = feeds.warehouse_stock.join(F.broadcast(snaps), "file_name", "inner").select(
+    lines = feeds.warehouse_stock.join(snaps, "file_name", "inner").select(
         F.col("snapshot_date").alias("_d"), F.col("ml_code").alias("_code"), F.col("stock_total").alias("_stock"))
     home = feeds.home_stock.select(*HOME_COLUMNS, F.explode(F.array(*[F.lit(d) for d in dates])).alias("snapshot_date"))
     stock = home.join(lines, (home["snapshot_date"] == lines["_d"]) & (home["sku"] == lines["_code"]), "left")

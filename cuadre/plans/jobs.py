@@ -17,14 +17,13 @@ from cuadre.plans import backtest, reports
 from cuadre.sources import archive, manifest
 from cuadre.plans.ledger import Chain, cold_start_batch_id, quantified, run_batch
 from cuadre.schemas import INVENTORY_PLAN
-from cuadre.session import work_dir
-from cuadre.sources.catalog import (CleanFeeds, clean_feeds, file_catalog, file_dates, materialize_small,
-                                    quarantine, rejected_lines, MAX_BROADCAST_FILES)
+from cuadre.session import work_dir, written
+from cuadre.sources.catalog import (CleanFeeds, clean_feeds, file_catalog, file_dates,
+                                    quarantine, rejected_lines)
 from cuadre.sources.feeds import load_feeds
 from cuadre.sources.tables import LedgerStore
 
 # Demand per SKU is a catalog-sized table; above this it is joined by shuffle.
-MAX_BROADCAST_SKUS = 5_000_000
 
 
 def clean(spark: SparkSession, root: str) -> CleanFeeds:
@@ -45,7 +44,7 @@ def file_date_extract(spark: SparkSession, root: str) -> DataFrame:
 def bad_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined files with reason and line count; their lines go to a rejects table."""
     feeds = load_feeds(spark, root)
-    catalog = materialize_small(file_catalog(feeds), MAX_BROADCAST_FILES)
+    catalog = written(file_catalog(feeds), "file-catalog")
     out = work_dir(spark, "rejects")
     for feed in ("activities", "settlement", "sales_report", "warehouse_stock"):
         rejected_lines(feeds, catalog, feed).write.mode("overwrite").parquet(f"{out}/{feed}")
@@ -141,7 +140,7 @@ def stock_combine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _small_skus(df: DataFrame) -> DataFrame:
-    return materialize_small(df, MAX_BROADCAST_SKUS)
+    return written(df, "sku-table")
 
 
 def demand_from(ledger: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:

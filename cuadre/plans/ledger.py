@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from cuadre.config import LedgerParams
 from cuadre.operators import dedupe, normalize, reconcile, rollup
 from cuadre.schemas import CANCELLED_SALES
-from cuadre.sources.catalog import CleanFeeds, broadcast_if_small
+from cuadre.sources.catalog import CleanFeeds
 from cuadre.sources.tables import LedgerStore, new_attempt
 
 # The cost sheet is a catalog; above this many lines it is joined by shuffle.
-MAX_BROADCAST_COST_LINES = 5_000_000
 
 LEDGER_WRITE_ORDER = ("file_date", "date_created", "time_created")
 
@@ -132,7 +131,7 @@ def ledger_from_live(live: DataFrame, report: DataFrame, costs: DataFrame,
     """Units, refund override, roll-up and product cost: the 27 ledger columns."""
     rows = reconcile.override_refunds(reconcile.add_quantity_channel(live, report, params, by))
     orders = rollup.rollup_orders(rows, by)
-    sheet = broadcast_if_small(costs, MAX_BROADCAST_COST_LINES)
+    sheet = costs
     return rollup.add_product_cost(orders, sheet, params, by)
 
 

@@ -121,7 +121,7 @@ def weekly_units_by_sku(ledger: DataFrame) -> DataFrame:
     rows = ledger.where(F.col("SKU").isNotNull()).withColumn("week", week_start(F.col("date_created")))
     weekly = rows.groupBy("SKU", "week").agg(F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_rows"))
     first = weekly.groupBy("SKU").agg(F.min("week").alias("_first"))
-    last_week = weekly.agg(F.max("week")).first()[0]
+    last_week = ledger.agg(F.max(week_start(F.col("date_created")))).first()[0]
     if last_week is None:
         return weekly.select("SKU", "week", F.col("_units").alias("units"), F.col("_rows").alias("rows"))
     span = F.sequence(F.col("_first"), F.lit(last_week), F.expr("INTERVAL 7 DAYS"))
@@ -322,7 +322,7 @@ def warehouse_only_codes(snapshot: DataFrame, home: DataFrame) -> DataFrame:
 def snapshot_stock(warehouse_lines: DataFrame) -> DataFrame:
     """Stock per code and snapshot date; of two files sharing a date the greatest name stands."""
     files = warehouse_lines.groupBy("file_date").agg(F.max("file_name").alias("_file"))
-    rows = warehouse_lines.join(F.broadcast(files), (warehouse_lines["file_date"] == files["file_date"])
+    rows = warehouse_lines.join(files, (warehouse_lines["file_date"] == files["file_date"])
                                 & (warehouse_lines["file_name"] == files["_file"]), "left_semi")
     return rows.groupBy("ml_code", "file_date").agg(F.sum("stock_total").alias("stock"))
 

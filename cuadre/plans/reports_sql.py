@@ -67,7 +67,7 @@ SKU_ABC_CLASSES_SQL = with_chain(*_THROUGH_LEDGER, _SKU_NET) + (
 WEEKLY_UNITS_BY_SKU_SQL = with_chain(*_THROUGH_LEDGER) + (
     "SELECT g.SKU, g.week, coalesce(w.units, 0.0) AS units, coalesce(w.rows, 0) AS rows FROM ("
     "SELECT SKU, CAST(unnest(generate_series(min(date_trunc('week', date_created)), "
-    "(SELECT max(date_trunc('week', date_created)) FROM ledger WHERE SKU IS NOT NULL), INTERVAL 7 DAY)) AS DATE) AS week "
+    "(SELECT max(date_trunc('week', date_created)) FROM ledger), INTERVAL 7 DAY)) AS DATE) AS week "
     "FROM ledger WHERE SKU IS NOT NULL GROUP BY SKU) g LEFT JOIN (SELECT SKU, CAST(date_trunc('week', date_created) AS DATE) "
     "AS week, sum(quantity) AS units, count(*) AS rows FROM ledger WHERE SKU IS NOT NULL GROUP BY 1, 2) w "
     "ON w.SKU = g.SKU AND w.week = g.week")

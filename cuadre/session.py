@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,6 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def written(table: DataFrame, purpose: str) -> DataFrame:
+    """The table, computed once and read back: its lineage ends there, and Spark plans joins by its size in bytes."""
+    path = f"{checkpoint_root(table.sparkSession).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark)

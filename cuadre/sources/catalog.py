@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.session import written
 from cuadre.functions.dates import file_date, purchase_timestamp
 from cuadre.schemas import DATED_FEEDS
 from cuadre.sources.feeds import Feeds
 
-# Above this many files the catalog is joined by shuffle instead of broadcast.
-MAX_BROADCAST_FILES = 2_000_000
 
 
 def bad_purchase_date(raw) -> "F.Column":
@@ -62,31 +61,6 @@ def file_catalog(feeds: Feeds) -> DataFrame:
     return out.select("feed", "file_name", "file_date", "line_count", reason.alias("reason"))
 
 
-def materialize_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Checkpoint a small derived table; mark it for broadcast if its row count allows.
-
-    The count is taken on the checkpointed data, so the size bound is checked,
-    not assumed. Above ``max_rows`` the table is returned unhinted and joins
-    fall back to a shuffle.
-    """
-    from cuadre.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
-    n = stored.limit(max_rows + 1).count()
-    return F.broadcast(stored) if n <= max_rows else stored
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a base table for broadcast when a count shows it under ``max_rows``.
-
-    For a table read straight from Parquet the count comes from file
-    metadata, so checking the bound costs one small job and no copy.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 @dataclass(frozen=True)
 class CleanFeeds:
     """Feeds restricted to usable files, each dated line stamped with ``file_date``."""
@@ -112,7 +86,7 @@ def usable_lines(lines: DataFrame, catalog: DataFrame, feed: str) -> DataFrame:
 def clean_feeds(feeds: Feeds, catalog: DataFrame | None = None) -> CleanFeeds:
     """Drop quarantined files and stamp export dates, for all dated feeds."""
     if catalog is None:
-        catalog = materialize_small(file_catalog(feeds), MAX_BROADCAST_FILES)
+        catalog = written(file_catalog(feeds), "file-catalog")
     dated = {feed: usable_lines(feeds.get(feed), catalog, feed) for feed in DATED_FEEDS}
     return CleanFeeds(catalog=catalog, home_stock=feeds.home_stock, product_costs=feeds.product_costs, **dated)
 

@@ -12,26 +12,26 @@ are ever gathered, so files of any size and any number stay distributed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cuadre import schemas
-from cuadre.sources.catalog import materialize_small
-
-MAX_BROADCAST_FILES = 2_000_000
+from cuadre.session import written
 
 
 def read_delimited_exports(spark: SparkSession, path: str, schema: T.StructType = schemas.ACTIVITIES,
-                           sep: str = ";", extra_columns: int = 4) -> DataFrame:
+                           sep: str = ";") -> DataFrame:
     """Rows of every export under ``path``, typed by ``schema`` and bound by header name.
 
     ``schema`` lists the columns to return, ending with ``file_name`` and
-    ``line_no``, which come from the file itself. Up to ``extra_columns``
-    unexpected columns per file are tolerated and ignored.
+    ``line_no``, which come from the file itself. A heading is the column's
+    name, alone or in parentheses at its end. Other columns are ignored, however many there are.
     """
     wanted = [f for f in schema.fields if f.name not in ("file_name", "line_no")]
-    width = len(wanted) + extra_columns
+    width = spark.read.text(path).agg(F.max(F.size(F.split("value", re.escape(sep))))).first()[0] or 1
     positional = T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(width)])
     raw = (spark.read.schema(positional).options(sep=sep, header=False, quote='"', escape='"', multiLine=False)
            .csv(path).select("*", F.col("_metadata.file_name").alias("_file"),
@@ -40,12 +40,12 @@ def read_delimited_exports(spark: SparkSession, path: str, schema: T.StructType
     blocks = raw.groupBy("_file", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    blocks = materialize_small(blocks.select("_file", "_block", "_first_id", "_offset"), MAX_BROADCAST_FILES)
+    blocks = written(blocks.select("_file", "_block", "_first_id", "_offset"), "csv-splits")
     rows = raw.join(blocks, ["_file", "_block"]).withColumn(
         "_index", F.col("_offset") + F.col("_id") - F.col("_first_id"))
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    headers = rows.where(F.col("_index") == 0).select("_file", cells.alias("_header"))
-    headers = materialize_small(headers, MAX_BROADCAST_FILES)
+    headers = rows.where(F.col("_index") == 0).select("_file", F.transform(cells, lambda c: F.regexp_replace(c, r"^.*\((\w+)\)\s*$", "$1")).alias("_header"))
+    headers = written(headers, "csv-headers")
     data = rows.where(F.col("_index") > 0).join(headers, "_file").withColumn("_cells", cells)
 
     def field(f: T.StructField):

@@ -26,14 +26,13 @@ from pyspark.sql import types as T
 
 from cuadre import schemas
 from cuadre.config import WORKBOOK_FEEDS
-from cuadre.sources.catalog import materialize_small
+from cuadre.session import written
 
 CELLS = T.StructType([T.StructField("src_file", T.StringType()), T.StructField("src_row", T.IntegerType()),
                       T.StructField("cells", T.ArrayType(T.StringType()))])
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _INT_FLOAT = re.compile(r"^-?\d+\.0+$")
-MAX_BROADCAST_FILES = 2_000_000
 
 
 def _column_index(ref: str) -> int:
@@ -122,10 +121,9 @@ def header_rows(cells: DataFrame, key: str) -> DataFrame:
     """Per file, the first row holding ``key``: src_file, header_row, header (its cells)."""
     first = cells.where(F.array_contains("cells", key)).groupBy(F.col("src_file").alias("_file")).agg(
         F.min("src_row").alias("header_row"))
-    first = materialize_small(first, MAX_BROADCAST_FILES)
+    first = written(first, "header-rows")
     heads = cells.join(first, (F.col("src_file") == F.col("_file")) & (F.col("src_row") == F.col("header_row")))
-    return materialize_small(heads.select("src_file", "header_row", F.col("cells").alias("header")),
-                             MAX_BROADCAST_FILES)
+    return written(heads.select("src_file", "header_row", F.col("cells").alias("header")), "headings")
 
 
 def bind_feed(cells: DataFrame, feed: str) -> DataFrame:

@@ -43,3 +43,12 @@ def test_binds_columns_by_header_name(spark):
     assert rows["50000000001"].external_reference is None
     first, second = "activities-collection-20230710083000-a.csv", "activities-collection-20230717083000-a.csv"
     assert {(r.file_name, r.line_no) for r in out.collect()} == {(first, 2), (first, 3), (second, 2), (second, 3)}
+
+
+def test_binds_needed_columns_behind_many_others(spark):
+    folder = tempfile.mkdtemp(prefix="csv-exports-")
+    others = [f"Otra columna {i}" for i in range(30)]
+    row = {f"Encabezado ({c})": v for c, v in _row(5).items()} | dict.fromkeys(others, "x")
+    _write(folder, "activities-collection-20230724083000-a.csv", [*others, *(c for c in row if c not in others)], [row])
+    found = read_delimited_exports(spark, folder).first()
+    assert (found.operation_id, found.transaction_amount, found.order_id) == ("50000000005", Decimal("100.50"), "200000100000005")
