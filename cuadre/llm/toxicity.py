@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.llm.shared import written
 from cuadre.llm.words import PUNCTUATION, hashed_words, mix, small_batches
 
 
@@ -81,9 +82,9 @@ def _examples(table: np.ndarray, draws: np.ndarray):
     def run(batches):
         for batch in _drawn(batches, draws):
             owners, at = _known(*_features(batch.column("text")), table, sieve)
-            edges = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(at.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("place"), lists], ["place", "features"])
+            edges, at = np.searchsorted(owners, np.arange(batch.num_rows + 1)), at.astype(np.int32)
+            packed = pa.array([at[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("place"), packed], ["place", "features"])
     return run
 
 
@@ -122,9 +123,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     found = (texts.mapInArrow(_toxic_features(draws[toxic > 0]), "key long, texts long")
              .groupBy("key").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least_texts).select("key").toPandas())
     table = np.sort(found["key"].to_numpy(np.int64).view(np.uint64))
-    rows = texts.mapInArrow(_examples(table, draws), "place long, features array<int>").toPandas()
-    rows = rows.iloc[np.argsort(rows["place"].to_numpy(np.int64), kind="stable")]
-    weights, bias = train(list(rows["features"]), toxic[rows["place"].to_numpy(np.int64)], len(table))
+    rows = written(texts.mapInArrow(_examples(table, draws), "place long, features binary"), "toxicity-examples")
+    # One partition at a time, so that the driver holds the packed sample once.
+    examples = sorted(((r["place"], np.frombuffer(r["features"], np.int32)) for r in rows.toLocalIterator()), key=lambda x: x[0])
+    weights, bias = train([own for _, own in examples], toxic[[place for place, _ in examples]] if examples else toxic[:0], len(table))
     kept = weights != 0
     return ToxicityModel(table[kept], weights[kept], bias)
 
