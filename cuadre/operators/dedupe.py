@@ -70,8 +70,7 @@ def dedupe_settlement(settlement: DataFrame) -> DataFrame:
     return keep_latest_copy(settlement)
 
 
-def dedupe_sales_report(report: DataFrame, by: tuple = ()) -> DataFrame:
-    """One sales-report line per sale or pack number, from the newest report."""
-    out = latest_per_key(report, ["sale_number", *by], ["file_date", "file_name", "line_no"],
-                         ["units", "sales_channel"])
-    return out.select("sale_number", "units", "sales_channel", "file_date", "file_name", "line_no", *by)
+def dedupe_sales_report(report: DataFrame, by: tuple = (), values: tuple = ("units", "sales_channel")) -> DataFrame:
+    """One sales-report line per sale or pack number, from the newest report, with the columns ``values``."""
+    out = latest_per_key(report, ["sale_number", *by], ["file_date", "file_name", "line_no"], list(values))
+    return out.select("sale_number", *values, "file_date", "file_name", "line_no", *by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.config import PlanParams
@@ -41,28 +41,19 @@ def combine_stock(home: DataFrame, snapshot: DataFrame) -> DataFrame:
                     (stock + F.col("home_units")).alias("Total"))
 
 
-def sku_demand(ledger: DataFrame, params: PlanParams = PlanParams(), small_last_sales=None) -> DataFrame:
+def sku_demand(ledger: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
     """Units sold per SKU over the window ending at the SKU's own last sale.
 
-    One row per SKU value, null included. The last sale per SKU is a small
-    partial aggregate (one row per SKU); it is joined back to the ledger
-    (broadcast when its checked size allows) so the ledger itself is never
-    shuffled by SKU - a best-selling SKU cannot overload one task. Units are
-    then summed with another partial aggregate. A null SKU sells 0 units but
-    keeps its dates.
+    One row per SKU value, null included. The ledger is read once and reduced
+    to units per SKU and day, so that a best-selling SKU is a series of days
+    by the time it is shuffled. A null SKU sells 0 units but keeps its dates.
     """
-    last = ledger.groupBy("SKU").agg(F.max("date_created").alias("date_last_sale"))
-    last = last.withColumn("start_date_range", F.date_sub(F.col("date_last_sale"), params.window_days))
-    if small_last_sales is not None:
-        last = small_last_sales(last)
-    lk = last.select(F.col("SKU").alias("_sku"), F.col("date_last_sale").alias("_last"),
-                     F.col("start_date_range").alias("_start"))
-    rows = ledger.select("SKU", "date_created", "quantity")
-    inside = rows.join(lk, rows["SKU"].eqNullSafe(lk["_sku"]), "inner").where(
-        (F.col("date_created") >= F.col("_start")) & (F.col("date_created") <= F.col("_last")))
-    # every SKU's own last sale lies inside its window, so this has one row per SKU
-    out = inside.groupBy("SKU").agg(F.sum("quantity").alias("_units"), F.max("_last").alias("date_last_sale"),
-                                    F.max("_start").alias("start_date_range"))
+    daily = ledger.groupBy("SKU", "date_created").agg(F.sum("quantity").alias("_units"))
+    last = F.max("date_created").over(Window.partitionBy("SKU"))
+    daily = daily.withColumn("date_last_sale", last).withColumn(
+        "start_date_range", F.date_sub("date_last_sale", params.window_days))
+    out = (daily.where(F.col("date_created") >= F.col("start_date_range"))
+           .groupBy("SKU", "date_last_sale", "start_date_range").agg(F.sum("_units").alias("_units")))
     units = F.when(F.col("SKU").isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_units"), F.lit(0.0)))
     return out.select("SKU", units.alias("units_sold"), "date_last_sale", "start_date_range")
 

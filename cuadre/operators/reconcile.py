@@ -39,6 +39,10 @@ RECONCILED_ORDER = ("date_created", "time_created", "item_id", "reason", "extern
 QUANTIFIED_ORDER = RECONCILED_ORDER + ("quantity", "marketplace")
 
 
+#: Begins keys that stand for a null; no exported text holds this character.
+NO_KEY = "\0"
+
+
 def is_refunded(df: DataFrame):
     return is_exactly(df["status"], REFUNDED_STATUS)
 
@@ -60,16 +64,13 @@ def _and(a, b):
     return b if a is None else (a if b is None else a & b)
 
 
-def left_join_keyed(left: DataFrame, right: DataFrame, key: str, condition) -> DataFrame:
-    """Left outer join where rows with a null ``key`` skip the join.
+def spread_nulls(key):
+    """A lookup key whose nulls become a value of their own row.
 
-    A null key matches nothing, but a left outer join would still shuffle all
-    such rows to the one partition that null hashes to; here they bypass the
-    join and get the right side's columns as nulls.
+    Neither matches anything, but a left outer join would send all null keys to one task.
     """
-    keyed = left.where(F.col(key).isNotNull())
-    joined = keyed.join(right, condition(keyed), "left")
-    return joined.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)
+    own = F.xxhash64("operation_id", "file_name", "line_no").cast("string")
+    return F.coalesce(key, F.concat(F.lit(NO_KEY), own))
 
 
 def enrich_with_settlement(activities: DataFrame, settlement: DataFrame, by: tuple = ()) -> DataFrame:
@@ -117,44 +118,27 @@ def allocate_shipping(enriched: DataFrame, params: LedgerParams = LedgerParams()
     half up to 6 decimals; otherwise it keeps its own shipping cost. Shipping
     rows with no sale vanish.
 
-    Non-null references are joined on the reference. Null references all
-    match each other, so sales and shipping rows with a null reference are
-    joined on a salt instead: each sales row takes a salt bucket from a hash
-    of its content and the shipping rows are repeated once per bucket, which
-    spreads the many-to-many pairing over ``params.null_reference_salt`` tasks.
+    Null references all match each other. Each sales row with one takes a
+    bucket from a hash of its content, and shipping rows with one are repeated
+    in every bucket, which spreads that many-to-many pairing over
+    ``params.null_reference_salt`` tasks.
     """
-    ship_flag = is_shipping(F.col("operation_type"))
-    sales = enriched.where(~ship_flag)
+    ref, ship_flag = F.col("external_reference"), is_shipping(F.col("operation_type"))
     bk = [F.col(k).alias("_b_" + k) for k in by]
     bnames = ["_b_" + k for k in by]
-    ships = enriched.where(ship_flag).select(*bk, F.col("external_reference").alias("_ref"),
-                                             F.col("shipping_cost").alias("_ship_cost"))
-
-    ref = F.col("external_reference")
-    counts = (sales.where(ref.isNotNull()).groupBy(*bk, F.col("external_reference").alias("_ref"))
-              .agg(F.count(F.lit(1)).alias("_n")))
-    shares = (ships.where(F.col("_ref").isNotNull()).join(counts, bnames + ["_ref"], "inner")
-              .select(*bnames, "_ref", _share(F.col("_ship_cost"), F.col("_n")).alias("_share"),
-                      F.lit(True).alias("_matched")))
-    keyed = sales.where(ref.isNotNull())
-    keyed = keyed.join(shares, _and(keyed["external_reference"] == shares["_ref"], _same(keyed, shares, by, "_b_")),
-                       "left")
-
     buckets = max(1, int(params.null_reference_salt))
-    unkeyed = sales.where(ref.isNull())
-    salt_cols = [F.col(c) for c in ("operation_id", "file_name", "line_no", "transaction_amount", "pack_id")]
-    unkeyed = unkeyed.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)))
-    null_ships = (ships.where(F.col("_ref").isNull())
-                  .select(*bnames, _share(F.col("_ship_cost"), F.lit(1)).alias("_share"), F.lit(True).alias("_matched"))
-                  .withColumn("_s", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint")))))
-    unkeyed = unkeyed.join(null_ships, _and(unkeyed["_salt"] == null_ships["_s"], _same(unkeyed, null_ships, by, "_b_")),
-                           "left")
+    bucket = F.pmod(F.xxhash64("operation_id", "file_name", "line_no", "transaction_amount", "pack_id"), F.lit(buckets))
+    every = F.array(*[F.lit(f"{NO_KEY}{i}") for i in range(buckets)])
 
-    def finish(df: DataFrame) -> DataFrame:
-        cost = F.when(F.col("_matched").isNotNull(), F.col("_share")).otherwise(F.col("shipping_cost"))
-        return df.withColumn("shipping_cost_by_seller", amount(cost)).select(*ALLOCATED_ORDER, *by)
-
-    return finish(keyed).unionByName(finish(unkeyed))
+    sales = enriched.where(~ship_flag).withColumn("_key", F.coalesce(ref, F.concat(F.lit(NO_KEY), bucket.cast("string"))))
+    counts = sales.where(ref.isNotNull()).groupBy(*bk, ref.alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
+    ships = enriched.where(ship_flag).select(
+        *bk, F.explode(F.when(ref.isNull(), every).otherwise(F.array(ref))).alias("_ref"), F.col("shipping_cost").alias("_cost"))
+    shares = ships.join(counts, bnames + ["_ref"], "left").select(
+        *bnames, "_ref", _share(F.col("_cost"), F.coalesce("_n", F.lit(1))).alias("_share"), F.lit(True).alias("_matched"))
+    paired = sales.join(shares, _and(sales["_key"] == shares["_ref"], _same(sales, shares, by, "_b_")), "left")
+    cost = F.when(F.col("_matched").isNotNull(), F.col("_share")).otherwise(F.col("shipping_cost"))
+    return paired.withColumn("shipping_cost_by_seller", amount(cost)).select(*ALLOCATED_ORDER, *by)
 
 
 def _share(cost, n):
@@ -228,30 +212,25 @@ def add_quantity_channel(rows: DataFrame, report: DataFrame, params: LedgerParam
     taken from the pack line even when none matches. Finally missing units
     become 0 and a missing channel the default channel.
 
-    Only rows still at 0 units go through the pack lookup, so the second
-    join shuffles just those rows.
+    Rows that have units look up no pack: their pack key counts as null.
     """
     keys = [F.col(k).alias("_b_" + k) for k in by]
-    by_order = report.select(*keys, F.col("sale_number").alias("_order_key"), F.col("units").alias("_q1"),
-                             F.col("sales_channel").alias("_c1"))
-    j = left_join_keyed(rows, by_order, "order_id", lambda left: _and(
-        left["order_id"] == by_order["_order_key"], _same(left, by_order, by, "_b_")))
-    j = j.withColumns({"quantity": F.coalesce(F.col("_q1"), F.lit(0.0)), "marketplace": F.col("_c1")})
-    j = j.select(*QUANTIFIED_ORDER, *by)
-
-    done = j.where(F.col("quantity") != 0)
-    pending = j.where(F.col("quantity") == 0)
-    by_pack = report.where(F.col("units").isNotNull() & (F.col("units") != 0)).select(
-        *[F.col(k).alias("_b_" + k) for k in by],
-        F.col("sale_number").alias("_pack_key"), F.col("units").alias("_q2"), F.col("sales_channel").alias("_c2"))
-    p = left_join_keyed(pending, by_pack, "pack_id", lambda left: _and(
-        left["pack_id"] == by_pack["_pack_key"], _same(left, by_pack, by, "_b_")))
-    p = p.withColumns({"quantity": F.col("_q2"), "marketplace": F.col("_c2")}).select(*QUANTIFIED_ORDER, *by)
-    out = done.unionByName(p)
-    return out.withColumns({
-        "quantity": F.coalesce(F.col("quantity"), F.lit(0.0)),
-        "marketplace": F.coalesce(F.col("marketplace"), F.lit(params.default_channel)),
-    })
+    by_order = report.select(*keys, F.col("sale_number").alias("_number"), F.col("units").alias("_units"),
+                             F.col("sales_channel").alias("_channel"))
+    by_pack = by_order.where(F.coalesce(F.col("_units"), F.lit(0.0)) != 0)
+    units = F.coalesce(F.col("_units"), F.lit(0.0))
+
+    left = rows.withColumn("_key", spread_nulls(F.col("order_id")))
+    found = left.join(by_order, _and(left["_key"] == by_order["_number"], _same(left, by_order, by, "_b_")), "left").select(
+        *RECONCILED_ORDER, *by, units.alias("quantity"), F.col("_channel").alias("marketplace"),
+        spread_nulls(F.when(units == 0, F.col("pack_id"))).alias("_key"))
+    packed = found.join(by_pack, _and(found["_key"] == by_pack["_number"], _same(found, by_pack, by, "_b_")), "left")
+    missing = F.col("quantity") == 0
+    channel = F.when(missing, F.col("_channel")).otherwise(F.col("marketplace"))
+    return packed.withColumns({
+        "quantity": F.when(missing, units).otherwise(F.col("quantity")),
+        "marketplace": F.coalesce(channel, F.lit(params.default_channel)),
+    }).select(*QUANTIFIED_ORDER, *by)
 
 
 REFUND_ZEROED = ("sale_amount", "marketplace_fee", "shipping_cost_by_seller", "shipping_cost_by_customer",

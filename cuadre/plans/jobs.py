@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.config import LedgerParams, PlanParams
-from cuadre.operators import inventory, reconcile, rollup
-from cuadre.plans import backtest, reports
+from cuadre.operators import dedupe, inventory, reconcile, rollup
+from cuadre.plans import audits, backtest, forecast, reports
 from cuadre.sources import archive, manifest
 from cuadre.plans.ledger import Chain, cold_start_batch_id, quantified, run_batch
 from cuadre.schemas import INVENTORY_PLAN
@@ -23,8 +23,6 @@ from cuadre.sources.catalog import (CleanFeeds, clean_feeds, file_catalog, file_
 from cuadre.sources.feeds import load_feeds
 from cuadre.sources.tables import LedgerStore
 
-# Demand per SKU is a catalog-sized table; above this it is joined by shuffle.
-
 
 def clean(spark: SparkSession, root: str) -> CleanFeeds:
     return clean_feeds(load_feeds(spark, root))
@@ -139,22 +137,14 @@ def stock_combine(spark: SparkSession, root: str) -> DataFrame:
     return inventory.combine_stock(feeds.home_stock, inventory.latest_snapshot(feeds.warehouse_stock, feeds.catalog))
 
 
-def _small_skus(df: DataFrame) -> DataFrame:
-    return written(df, "sku-table")
-
-
-def demand_from(ledger: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
-    return inventory.sku_demand(ledger, params, _small_skus)
-
-
 def sku_demand(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per SKU over the 31 days ending at its last sale."""
-    return demand_from(chain(spark, root).ledger())
+    return inventory.sku_demand(chain(spark, root).ledger())
 
 
 def plan_from(feeds: CleanFeeds, ledger: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
     stock = inventory.combine_stock(feeds.home_stock, inventory.latest_snapshot(feeds.warehouse_stock, feeds.catalog))
-    return inventory.plan_inventory(stock, demand_from(ledger, params), params)
+    return inventory.plan_inventory(stock, inventory.sku_demand(ledger, params), params)
 
 
 def inventory_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -168,9 +158,6 @@ def inventory_plan(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reports -------------------------------------------------------------------
 
-
-
-
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
     return chain(spark, root).ledger()
 
@@ -353,10 +340,34 @@ def reference_clusters(spark: SparkSession, root: str) -> DataFrame:
     return reports.reference_clusters(c.activities(), c.settlement())
 
 
+def _forecast(ledger: DataFrame) -> DataFrame:
+    return forecast.demand_forecast(written(ledger.select("SKU", "date_created", "quantity"), "sold-units"))
+
+
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily units per SKU for the 28 days after the last sale, learned from the ledger."""
-    from cuadre.plans.forecast import demand_forecast as forecast
-    return forecast(_ledger(spark, root))
+    return _forecast(_ledger(spark, root))
+
+
+def reorder_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The date by which each SKU must be reordered, given its forecast, stock and the lead time."""
+    c = chain(spark, root)
+    snapshot = inventory.latest_snapshot(c.feeds.warehouse_stock, c.feeds.catalog)
+    return audits.reorder_calendar(_forecast(c.ledger()), c.feeds.home_stock, snapshot)
+
+
+def warehouse_movement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Changes in warehouse stock that sales do not explain."""
+    c = chain(spark, root)
+    return audits.warehouse_movement_audit(reports.stock_snapshot_history(c.feeds.warehouse_stock), c.ledger())
+
+
+def sales_report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Sales missing from the ledger or the marketplace's report, and payouts that differ."""
+    c = chain(spark, root)
+    rows = reconcile.override_refunds(quantified(c.live(), c.report(), c.params))
+    payouts = dedupe.dedupe_sales_report(c.feeds.sales_report, values=("total",))
+    return audits.sales_report_reconciliation(rollup.rollup_orders(rows), payouts)
 
 
 def refund_risk_model(spark: SparkSession, root: str) -> DataFrame:

@@ -24,11 +24,10 @@ from pyspark.sql import functions as F
 from cuadre.config import LedgerParams
 from cuadre.operators import dedupe, normalize, reconcile, rollup
 from cuadre.schemas import CANCELLED_SALES
+from cuadre.session import written
 from cuadre.sources.catalog import CleanFeeds
 from cuadre.sources.tables import LedgerStore, new_attempt
 
-# The cost sheet is a catalog; above this many lines it is joined by shuffle.
-
 LEDGER_WRITE_ORDER = ("file_date", "date_created", "time_created")
 
 
@@ -72,6 +71,11 @@ class Chain:
     def activities(self) -> DataFrame:
         return dedupe.dedupe_activities(self.normalized())
 
+    @_stage
+    def payments(self) -> DataFrame:
+        """The deduplicated payment lines, written once for the steps that read them."""
+        return written(self.activities(), "payments")
+
     @_stage
     def settlement(self) -> DataFrame:
         return dedupe.dedupe_settlement(self.feeds.settlement)
@@ -82,7 +86,8 @@ class Chain:
 
     @_stage
     def enriched(self) -> DataFrame:
-        return reconcile.enrich_with_settlement(self.activities(), self.settlement(), self.by)
+        """Written once: sales, shipping rows and their counts are all taken from it."""
+        return written(reconcile.enrich_with_settlement(self.payments(), self.settlement(), self.by), "settled-payments")
 
     @_stage
     def allocated(self) -> DataFrame:
@@ -99,7 +104,7 @@ class Chain:
     def live(self) -> DataFrame:
         """Non-cancelled reconciled rows plus the refunded rows (refund union)."""
         keep = self.reconciled().where(~reconcile.cancelled_flag(self.params))
-        return keep.unionByName(reconcile.refunded_rows(self.activities(), self.by))
+        return keep.unionByName(reconcile.refunded_rows(self.payments(), self.by))
 
     @_stage
     def ledger(self) -> DataFrame:
@@ -111,7 +116,7 @@ class Chain:
         rec = self.reconciled()
         kind = F.when(reconcile.cancelled_flag(self.params), F.lit("cancelled")).otherwise(F.lit("live"))
         tagged = rec.withColumn("kind", kind)
-        refunded = reconcile.refunded_rows(self.activities(), self.by).withColumn("kind", F.lit("refunded"))
+        refunded = reconcile.refunded_rows(self.payments(), self.by).withColumn("kind", F.lit("refunded"))
         return tagged.unionByName(refunded)
 
 
@@ -131,8 +136,7 @@ def ledger_from_live(live: DataFrame, report: DataFrame, costs: DataFrame,
     """Units, refund override, roll-up and product cost: the 27 ledger columns."""
     rows = reconcile.override_refunds(reconcile.add_quantity_channel(live, report, params, by))
     orders = rollup.rollup_orders(rows, by)
-    sheet = costs
-    return rollup.add_product_cost(orders, sheet, params, by)
+    return rollup.add_product_cost(orders, costs, params, by)
 
 
 def drop_loaded_references(lines: DataFrame, history: DataFrame) -> DataFrame:
@@ -182,8 +186,6 @@ def cold_start_batch_id(feeds: CleanFeeds) -> dt.date:
     return row.d or dt.date(1970, 1, 1)
 
 
-
-
 def append_new_sales(store: LedgerStore, feeds: CleanFeeds, batch_id: dt.date,
                      params: LedgerParams = LedgerParams(), consumed_files: DataFrame | None = None,
                      on_step=None) -> dict:
@@ -198,7 +200,6 @@ def append_new_sales(store: LedgerStore, feeds: CleanFeeds, batch_id: dt.date,
                      on_step=on_step)
 
 
-
 # -- several batches in one pass ------------------------------------------------
 
 BATCH = ("batch_id",)
@@ -259,8 +260,8 @@ def write_batches(store: LedgerStore, feeds: CleanFeeds, lines: DataFrame, batch
     ledger = ledger_from_live(live, chain.report(), feeds.product_costs, params, BATCH)
     store.write_batches("sales_ledger", ledger, attempt, ledger_write_order())
     step("ledger_written", attempt)
-    written = store.read_attempt("sales_ledger", batches, attempt)
-    store.write_batches("transaction_ledger", rollup.unpivot_measures(written), attempt, ledger_write_order())
+    entered = store.read_attempt("sales_ledger", batches, attempt)
+    store.write_batches("transaction_ledger", rollup.unpivot_measures(entered), attempt, ledger_write_order())
     step("transactions_written", attempt)
     store.commit(attempt, batches, consumed_files)
     step("committed", batches)

@@ -65,7 +65,7 @@ class LedgerStore:
         p = self.path("_commits")
         if not _exists(self.spark, p):
             return None
-        return self.spark.read.schema(COMMITS).option("basePath", p).parquet(p)
+        return self.spark.read.schema(COMMITS).parquet(p)
 
     def committed(self) -> list[tuple]:
         """(batch_id, attempt) of committed batches; one small row per batch."""
@@ -89,7 +89,8 @@ class LedgerStore:
         """Record batches as committed by ``attempt``, with the export files each consumed.
 
         ``files`` has (batch_id, feed, file_name); batches without files get
-        one marker row. Written last, one small partition per batch.
+        one marker row. Written last, as a single file that appears whole or
+        not at all, so that all batches of an attempt are committed together.
         """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         marks = self.spark.createDataFrame([(b, attempt, None, None, now) for b in batches], COMMITS)
@@ -97,8 +98,7 @@ class LedgerStore:
             listed = files.select(F.col("batch_id").cast("date"), F.lit(attempt).alias("attempt"), "feed",
                                   "file_name", F.lit(now).cast("timestamp").alias("committed_at"))
             marks = marks.unionByName(listed)
-        (marks.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id", "attempt").parquet(self.path("_commits")))
+        marks.coalesce(1).write.mode("append").parquet(self.path("_commits"))
 
     # -- tables ----------------------------------------------------------
     def write_batches(self, name: str, df: DataFrame, attempt: str, order: list | None = None) -> None:
