@@ -1,12 +1,11 @@
 """Daily demand forecast per SKU, to replace the trailing mean in reorder planning.
 
-Daily demand is intermittent, and the forecast is judged by absolute error,
-which a median minimises where a mean does not. For each SKU the job
-considers a few constant forecasts - the 30-day mean and the medians of the
-last 28, 56 and 90 days (zero days included) - backtests them on the 28 days
-before the last sale date, and forecasts the next 28 days with the one that
-erred least. Everything is a ``groupBy`` over a dense SKU x day grid of at
-most 118 days, so the work per SKU is bounded whatever the volume.
+Reorder planning adds forecasts up, so they must give the right volume; a
+median of mostly empty days would be nearer on each single day and order
+nothing. The forecast is therefore a mean of recent days. How far back it
+looks is learned for each SKU: the window whose mean had the least squared
+error on the last days before the forecast. Everything is a ``groupBy`` over
+units per SKU and day, at most 118 rows for a SKU whatever the volume.
 """
 
 from __future__ import annotations
@@ -17,51 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HORIZON = 28
-HISTORY = 90
-CANDIDATES = ("med56", "med28", "med90", "mean30")   # preference order on ties
-
-
-def daily_grid(ledger: DataFrame, end: dt.date, days: int) -> DataFrame:
-    """Units per SKU and day for the ``days`` days ending at ``end``, zero-filled."""
-    start = end - dt.timedelta(days=days - 1)
-    rows = ledger.where(F.col("SKU").isNotNull() & F.col("date_created").between(start, end))
-    daily = rows.groupBy("SKU", F.col("date_created").alias("day")).agg(F.sum("quantity").alias("units"))
-    skus = rows.where(F.col("date_created") > F.lit(end - dt.timedelta(days=HISTORY))).select("SKU").distinct()
-    grid = skus.select("SKU", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
-    return grid.join(daily, ["SKU", "day"], "left").withColumn("units", F.coalesce(F.col("units"), F.lit(0.0)))
-
-
-def candidate_forecasts(grid: DataFrame, origin: dt.date) -> DataFrame:
-    """Each candidate's constant daily forecast per SKU from the days up to ``origin``."""
-    day = F.col("day")
-
-    def within(n):
-        return (day > F.lit(origin - dt.timedelta(days=n))) & (day <= F.lit(origin))
-
-    return grid.groupBy("SKU").agg(
-        (F.sum(F.when(within(30), F.col("units"))) / 30.0).alias("mean30"),
-        F.percentile(F.when(within(28), F.col("units")), 0.5).alias("med28"),
-        F.percentile(F.when(within(56), F.col("units")), 0.5).alias("med56"),
-        F.percentile(F.when(within(90), F.col("units")), 0.5).alias("med90"))
+#: Days that a mean may cover, the preferred ones first where errors are equal.
+WINDOWS = (30, 56, 90)
 
 
 def demand_forecast(ledger: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """SKU, forecast_date and units for each of the ``horizon`` days after the last sale date."""
-    end = ledger.where(F.col("SKU").isNotNull()).agg(F.max("date_created")).first()[0]
+    """SKU, forecast_date and units for each of the ``horizon`` days after the last sale date.
+
+    SKUs with a ledger row in the last 90 days are forecast; rows without a SKU are left out.
+    """
+    ledger = ledger.where(F.col("SKU").isNotNull())
+    end = ledger.agg(F.max("date_created")).first()[0]
     if end is None:
         return ledger.sparkSession.createDataFrame([], "SKU string, forecast_date date, units double")
-    grid = daily_grid(ledger, end, HISTORY + horizon)
-    origin = end - dt.timedelta(days=horizon)
-    past = candidate_forecasts(grid.where(F.col("day") <= F.lit(origin)), origin)
-    actual = grid.where(F.col("day") > F.lit(origin)).select("SKU", "units")
-    errors = actual.join(past, "SKU").groupBy("SKU").agg(
-        *[F.sum(F.abs(F.col(c) - F.col("units"))).alias(c) for c in CANDIDATES])
-    ranked = F.array(*[F.struct(F.col(c).alias("err"), F.lit(i).alias("rank"), F.lit(c).alias("name"))
-                       for i, c in enumerate(CANDIDATES)])
-    choice = errors.select("SKU", F.array_min(ranked)["name"].alias("model"))
-    now = candidate_forecasts(grid, end)
-    picked = F.coalesce(*[F.when(F.col("model") == c, F.col(c)) for c in CANDIDATES])
-    out = now.join(choice, "SKU", "left").withColumn("model", F.coalesce(F.col("model"), F.lit(CANDIDATES[0])))
-    out = out.select("SKU", F.greatest(F.coalesce(picked, F.lit(0.0)), F.lit(0.0)).alias("units"))
-    span = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))
-    return out.select("SKU", F.explode(span).alias("forecast_date"), F.col("units").cast("double"))
+    ago = F.date_diff(F.lit(end), "date_created")
+    daily = (ledger.where(ago < max(WINDOWS) + horizon).groupBy("SKU", ago.alias("ago"))
+             .agg(F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("units")))
+
+    def total(first: int, days: int, value=F.col("units")):
+        return F.sum(F.when(F.col("ago").between(first, first + days - 1), value).otherwise(0.0))
+
+    sums = daily.groupBy("SKU").agg(
+        F.min("ago").alias("latest"), total(0, horizon).alias("sold"),
+        *[total(0, n).alias(f"now{n}") for n in WINDOWS], *[total(horizon, n).alias(f"then{n}") for n in WINDOWS])
+    # Over the last days a constant m errs by the sum of (units - m)^2; what does not depend on m is left out.
+    tried = F.array(*[
+        F.struct((horizon * (F.col(f"then{n}") / n) ** 2 - 2 * F.col("sold") * F.col(f"then{n}") / n).alias("error"),
+                 F.lit(i).alias("rank"), (F.col(f"now{n}") / n).alias("mean")) for i, n in enumerate(WINDOWS)])
+    days = F.sequence(F.lit(end + dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=horizon)))
+    best = sums.where(F.col("latest") < max(WINDOWS)).select("SKU", F.array_min(tried).alias("best"))
+    return best.select("SKU", F.explode(days).alias("forecast_date"), F.greatest("best.mean", F.lit(0.0)).alias("units"))

@@ -32,6 +32,8 @@ def test_forecast_beats_trailing_mean_on_held_out_days(spark, data_dir):
     days = [cut + dt.timedelta(days=i) for i in range(1, 29)]
     base_err = sum(abs(base.get(s, 0.0) - actual[(s, d)]) for s in skus for d in days)
     assert model_err <= 1.05 * base_err, (model_err, base_err)
+    sold = sum(u for (sku, _), u in actual.items() if sku in skus)
+    assert 0.67 * sold <= sum(r.units for r in forecast) <= 1.5 * sold
     again = demand_forecast(ledger.where(F.col("date_created") <= F.lit(cut))).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, forecast))
 
