@@ -46,13 +46,39 @@ WORKBOOK_FEEDS = {
         "unit_price": "Precio unitario de venta de la publicación (COP)", "listing_type": "Tipo de publicación",
         "sales_channel": "Canal de venta"}),
     "warehouse_stock": ("Código ML", {
-        "ml_code": "Código ML", "listing_id": "ID de publicación", "stock_total": "Stock total almacenado"}),
+        "ml_code": "Código ML", "listing_id": "ID de publicación", "stock_total": "Stock total almacenado",
+        "sellable": "Aptas para la venta", "not_sellable": "No aptas para la venta"}),
     "home_stock": ("CÓD ML / SKU", {
         "sku": "CÓD ML / SKU", "listing_id": "# Publicacion", "provider": "Provider", "title": "Title",
         "reference": "Referencia", "detail": "Detalle", "state": "Estado", "home_units": "Inventario CASA"}),
     "product_costs": ("# Publicacion", {"listing_number": "# Publicacion", "total_cost": "Total costo COP"}),
 }
 
+# Headings of the payment exports.
+ACTIVITY_HEADINGS = {
+    "date_created": "Fecha de compra (date_created)",
+    "item_id": "Identificador de producto (item_id)",
+    "reason": "Descripción de la operación (reason)",
+    "external_reference": "Código de referencia (external_reference)",
+    "seller_custom_field": "SKU Producto (seller_custom_field)",
+    "operation_id": "Número de operación de Mercado Pago (operation_id)",
+    "status": "Estado de la operación (status)",
+    "status_detail": "Detalle del estado de la operación (status_detail)",
+    "operation_type": "Tipo de operación (operation_type)",
+    "transaction_amount": "Valor del producto (transaction_amount)",
+    "marketplace_fee": "Comisión por uso de plataforma de terceros (marketplace_fee)",
+    "shipping_cost": "Costo de envío (shipping_cost)",
+    "coupon_fee": "Descuento a tu contraparte (coupon_fee)",
+    "net_received_amount": "Monto recibido (net_received_amount)",
+    "payment_type": "Medio de pago (payment_type)",
+    "amount_refunded": "Monto devuelto (amount_refunded)",
+    "order_id": "Número de venta en Mercado Libre (order_id)",
+    "shipment_status": "Estado del envío (shipment_status)",
+}
+
+# Feeds whose exports carry banner rows above the heading row.
+BANNER_FEEDS = ("sales_report", "warehouse_stock")
+
 # Folder of the drop area in listed paths; only its top-level files are read.
 DROP_FOLDER = "BI/"
 

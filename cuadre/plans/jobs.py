@@ -8,10 +8,12 @@ return what they read back from it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.config import LedgerParams, PlanParams
+from cuadre.config import BANNER_FEEDS, WORKBOOK_FEEDS, LedgerParams, PlanParams
 from cuadre.operators import dedupe, inventory, reconcile, rollup
 from cuadre.plans import audits, backtest, forecast, reports
 from cuadre.sources import archive, manifest
@@ -21,6 +23,7 @@ from cuadre.session import work_dir, written
 from cuadre.sources.catalog import (CleanFeeds, clean_feeds, file_catalog, file_dates,
                                     quarantine, rejected_lines)
 from cuadre.sources.feeds import load_feeds
+from cuadre.sources.raw_files import RawExports, open_exports
 from cuadre.sources.tables import LedgerStore
 
 
@@ -49,6 +52,49 @@ def bad_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(catalog)
 
 
+def raw_exports(spark: SparkSession, root: str) -> RawExports:
+    return open_exports(spark.read.parquet(f"{root.rstrip('/')}/raw_exports.parquet"))
+
+
+def raw_file_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw export file with its row count, or the reason to set it aside."""
+    return raw_exports(spark, root).files
+
+
+def workbook_feed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the workbook exports: its feed, and its typed columns under that feed's name."""
+    exports = raw_exports(spark, root)
+    tables = [exports.feed(feed).select(F.lit(feed).alias("feed"), F.struct("*").alias(feed))
+              for feed in WORKBOOK_FEEDS]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def header_row_detect(spark: SparkSession, root: str) -> DataFrame:
+    """The heading row found under the banner rows of each sales report and warehouse export; null when there is none."""
+    exports = raw_exports(spark, root)
+    files = exports.files.where(F.col("feed").isin(*BANNER_FEEDS))
+    return files.join(exports.headings.withColumnRenamed("src_file", "file_name"), "file_name", "left").select(
+        "feed", "file_name", "header_row", (F.col("header_row") - 1).alias("banner_rows"))
+
+
+def drop_folder_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole job on a folder of raw export files; returns the sales ledger.
+
+    Writes the three ledger tables, the inventory plan, the archive of the
+    dated exports and, under ``files_set_aside``, the files left out with
+    their reasons.
+    """
+    exports = raw_exports(spark, root)
+    feeds = clean_feeds(exports.feeds())
+    store = LedgerStore(spark, work_dir(spark, "drop-folder"))
+    run_batch(store, feeds, cold_start_batch_id(feeds))
+    ledger = store.read("sales_ledger", keep_batch=False)
+    store.replace("inventory_plan", plan_from(feeds, ledger), INVENTORY_PLAN)
+    archive.archive_feeds(feeds, store.path("archive"))
+    exports.files.where(F.col("reason").isNotNull()).write.parquet(store.path("files_set_aside"))
+    return ledger
+
+
 def activity_normalize(spark: SparkSession, root: str) -> DataFrame:
     return chain(spark, root).normalized()
 
