@@ -45,3 +45,23 @@ def test_refund_risk_scores_each_approved_operation(spark, data_dir):
     bad = scored.where((F.col("refund_probability") < 0) | (F.col("refund_probability") > 1)).count()
     assert bad == 0
     assert {r.split for r in scored.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_refund_risk_learns_what_drives_refunds(spark):
+    # made-up payments of which those by bank transfer are refunded far more often
+    sales = spark.range(4000).select(
+        F.col("id").cast("string").alias("operation_id"), F.date_add(F.lit("2023-01-01").cast("date"), (F.col("id") / 20)
+                                                                     .cast("int")).alias("date_created"),
+        F.when(F.col("id") % 4 == 0, "bank_transfer").otherwise("credit_card").alias("payment_type"),
+        (F.pmod(F.xxhash64("id"), F.lit(10)) < F.when(F.col("id") % 4 == 0, 8).otherwise(1)).alias("returned"),
+        F.lit("regular_payment").alias("operation_type"), F.lit(100.0).alias("transaction_amount"),
+        F.lit("1").alias("item_id"), F.lit("10:00:00").alias("time_created"), F.lit("7").alias("order_id"),
+        F.lit(1).alias("line_no"))
+    first = sales.withColumn("status", F.lit("approved")).withColumn("file_date", F.date_add("date_created", 3))
+    later = sales.where("returned").withColumn("status", F.lit("refunded")).withColumn(
+        "file_date", F.date_add("date_created", 10))
+    exported = first.unionByName(later).withColumn("file_name", F.col("file_date").cast("string"))
+    report = spark.createDataFrame([], "sale_number string, sales_channel string")
+    scored = refund_risk(exported, report)
+    assert scored.count() == 4000
+    assert scored.first().test_auc > 0.75
