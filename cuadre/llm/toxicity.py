@@ -88,9 +88,19 @@ def _examples(table: np.ndarray, draws: np.ndarray):
     return run
 
 
-def train(examples: list[np.ndarray], labels: np.ndarray, features: int, rate: float = 0.3, smooth: float = 1.0,
-          l1: float = 1.0, l2: float = 0.1, passes: int = 4) -> tuple[np.ndarray, float]:
-    """FTRL-proximal over texts given as arrays of feature numbers; returns the weights and the intercept."""
+def train(examples: list[np.ndarray], labels: np.ndarray, features: int, rate: float = 1.0, smooth: float = 1.0,
+          l1: float = 0.3, l2: float = 0.1, passes: int = 10) -> tuple[np.ndarray, float]:
+    """FTRL-proximal over texts given as arrays of feature numbers; returns the weights and the intercept.
+
+    A feature counts by the log ratio of its shares of toxic and clean texts. Otherwise the many common words of a
+    text, which tell nothing, learn as fast as the few that do, and outweigh them.
+    """
+    held = np.ones((2, features))
+    for own, label in zip(examples, labels):
+        held[int(label > 0), own] += 1
+    toxic = np.count_nonzero(labels > 0)
+    tells = np.log(held[1] / (toxic + 2)) - np.log(held[0] / (len(labels) - toxic + 2))
+    value = np.append(tells, 1.0)
     z, n = np.zeros(features + 1), np.zeros(features + 1)
 
     def weights(at):
@@ -101,10 +111,10 @@ def train(examples: list[np.ndarray], labels: np.ndarray, features: int, rate: f
         for own, label in zip(examples, labels):
             at = np.append(np.asarray(own, np.int64), features)
             w = weights(at)
-            slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            slope = (1 / (1 + np.exp(-np.clip(w @ value[at], -35, 35))) - label) * value[at]
             z[at] += slope - (np.sqrt(n[at] + slope**2) - np.sqrt(n[at])) / rate * w
             n[at] += slope**2
-    final = weights(np.arange(features + 1))
+    final = weights(np.arange(features + 1)) * value
     return final[:-1], float(final[-1])
 
 

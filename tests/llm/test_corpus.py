@@ -154,6 +154,15 @@ def test_stronger_l1_leaves_more_weights_at_zero():
     assert np.count_nonzero(sparse[:50]) < np.count_nonzero(dense[:50]) == 50 and sparse.argmax() == 50
 
 
+def test_rare_telling_features_outweigh_common_ones():
+    r = np.random.default_rng(0)
+    labels = (np.arange(1200) % 10 == 0).astype(float)
+    texts = [np.append(np.flatnonzero(r.random(300) < 0.3), 300 + r.choice(40, 2, replace=False) if y else []).astype(int) for y in labels]
+    weights, bias = toxicity.train(texts[:800], labels[:800], 340)
+    found = np.array([bias + weights[own].sum() for own in texts[800:]]) >= np.log(0.7 / 0.3)
+    assert found[labels[800:] > 0].mean() > 0.9 and not found[labels[800:] == 0].any()
+
+
 def test_personal_data_spans(spark, none):
     card = "4111 1111 1111 1111"
     texts = [f"mail a.b@x.example.com or é {card}, +1 (555) 010-9999!", "10.0.0.256 10.0.0.25 x@y", None, "", "1" * 4000 + "@", card.replace("1111", "1112"), "a@b.c._x@d.e"]
