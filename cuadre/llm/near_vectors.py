@@ -75,6 +75,11 @@ def _unit(column: pa.Array, dims: int) -> np.ndarray:
     return x / np.linalg.norm(x / np.abs(x).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(x).max(1, keepdims=True)
 
 
+def _radius(least_cosine: float) -> float:
+    """How far apart linked unit vectors can lie, with room for rounding. No neighbour is behind a border beyond it."""
+    return math.sqrt(2 - 2 * least_cosine) + 1e-6
+
+
 def _assign(q: Quantiser, reach: float):
     """Each vector's list, and the lists that it queries: those whose border is within reach."""
     apart = np.linalg.norm(q.coarse[:, None] - q.coarse[None], axis=2) + 1e-12
@@ -93,7 +98,7 @@ def _assign(q: Quantiser, reach: float):
 
 def _compare(q: Quantiser, least_cosine: float):
     """In each block, look up each asking vector's neighbours: (vec_id, links, root), root being the least vector reached there."""
-    radius = math.sqrt(2 - 2 * least_cosine) + 1e-6
+    radius = _radius(least_cosine)
 
     def run(batches):
         for table in _blocks(batches):
@@ -145,10 +150,8 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
         sample = own.select("vector").orderBy(F.xxhash64("vec_id")).limit(most_sample).toPandas()["vector"]
         x = np.stack(sample).astype(float)
         q = fit_quantiser(x / np.linalg.norm(x, axis=1, keepdims=True), lists=max(1, min(256, int(math.sqrt(n) / 4))))
-        # A neighbour's offset points anywhere: its part across one border is seldom over four standard deviations.
-        reach = min(1.0, 4 / math.sqrt(dims)) * math.sqrt(2 - 2 * least_cosine)
         kinds = f"label {own.schema['label'].dataType.simpleString()}, vector array<double>, vec_id long, copies long, list int, asks array<int>"
-        placed = written(own.mapInArrow(_assign(q, reach), kinds), "vector-lists")
+        placed = written(own.mapInArrow(_assign(q, _radius(least_cosine)), kinds), "vector-lists")
         sizes = placed.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("held"))
         asking = placed.withColumn("list", F.explode("asks"))
         asked = asking.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asking"))

@@ -112,6 +112,14 @@ def test_near_vectors_match_all_pairs(spark):
     assert found == dict(enumerate(want)) | dict.fromkeys(range(100, 106), 0)
 
 
+def test_near_vectors_of_few_directions_match_all_pairs(spark):
+    r = np.random.default_rng(2)
+    x = r.normal(size=(1600, 8)) @ r.normal(size=(8, 128))
+    found = {v.vec_id: v.n_links for v in near_vectors.near_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert found == dict(enumerate((u @ u.T >= 0.93).sum(1) - 1))
+
+
 def test_pieces_are_those_of_the_library_and_decode(docs, none):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     v, library = subwords.Vocabulary(file), sentencepiece.SentencePieceProcessor(model_file=file)
