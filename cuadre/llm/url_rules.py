@@ -51,18 +51,18 @@ def url_tokens(url: Column) -> Column:
         F.regexp_extract_all(F.lower(F.regexp_replace(url, r"^(?s:.*?)://[^/?#]*", "")), F.lit(r"[\p{L}_-]{2,}"), F.lit(0)))))
 
 
-def mine_rules(labelled: DataFrame, least_support: float = 0.001, least_pages: int = 20, least_confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, least_pages: int = 20, least_confidence: float = 0.6) -> DataFrame:
     """(key, tokens): token sets that mark unwanted pages, from (url, unwanted) rows.
 
-    ``least_support`` is the share of labelled pages that hold the tokens and are unwanted,
-    ``least_pages`` their least number, and ``least_confidence`` the share of unwanted pages among those that hold the tokens. A rule that
+    ``least_pages`` is the least number of unwanted pages that hold the tokens, however many pages are labelled,
+    and ``least_confidence`` the share of unwanted pages among those that hold the tokens. A rule that
     contains a smaller rule is dropped. ``key`` is the rarest token. Rows with a null URL or label
     teach nothing.
     """
     baskets = labelled.where("url is not null and unwanted is not null").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(_UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items"))
     baskets = written(baskets, "url-baskets")
-    support = min(1.0, max(least_support, least_pages / max(baskets.count(), 1)))
+    support = min(1.0, (least_pages - 0.5) / max(baskets.count(), 1))  # FP-growth rounds the number of pages up
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(baskets)
     rules = written(model.associationRules.where(F.col("consequent")[0] == _UNWANTED).select(F.array_sort("antecedent").alias("tokens")), "url-rules")
     parts = rules.select(F.col("tokens").alias("whole"), F.explode("tokens").alias("token"))

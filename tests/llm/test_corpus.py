@@ -195,3 +195,8 @@ def test_url_rules_and_mined_tokens(spark):
     found = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id int, url string"), rules, mined).collect()}
     assert found == {0: ("a.example.com", "/en/x", "example.com/en/", "block"), 1: ("notexample.com", "/en/", "com/", "allow"), 2: ("x.org", "/casino/5", None, "block"),
                      3: ("x.org", "/news/5", None, "allow"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("b.com", "", None, "allow"), 7: ("", "", None, "allow")}
+
+
+def test_a_bad_host_is_found_among_many_pages(spark):
+    pages = spark.range(40_000).selectExpr("concat('http://', if(id < 20, 'bad', concat('s', id % 9)), '.org/', id) as url", "id < 20 as unwanted")
+    assert [r.tokens for r in url_rules.mine_rules(pages).collect()] == [["host:bad"]]
