@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm import language_model, line_dedup, mixing, near_text, near_vectors, personal_data, quality, subwords, toxicity, url_rules
+from cuadre.llm import alignment, language_model, lexical_search, line_dedup, mixing, near_text, near_vectors, packing, personal_data, quality, subwords, toxicity, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,21 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     number = F.expr(r"try_cast(regexp_extract(url, '://[^/?#]*/[^?#]*?([0-9]+)', 1) as long)")
     mined = url_rules.mine_rules(pages.withColumn("doc_id", number).join(labels, "doc_id").select("url", "unwanted"))
     return url_rules.judge_urls(pages, SITE_RULES, mined)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each text."""
+    found = alignment.align_tokens(_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each benchmark item by their words, to find leaked items."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).withColumnRenamed("query_id", "item_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens that hold all sources in proportion."""
+    found = packing.pack_documents(_table(spark, folder, "documents"))
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -99,9 +99,10 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray, gap: np.ndarray = _GAP) -> t
 
 
 def small_batches(batches, text: str, most: int = 1 << 21):
-    """The same rows in batches of about ``most`` bytes of text, to bound a task's memory. A longer text stays whole."""
+    """The same rows in batches of about ``most`` bytes of text, or values of lists, to bound a task's memory. A longer text stays whole."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        size = pa.compute.list_value_length if pa.types.is_list(batch.column(text).type) else pa.compute.binary_length
+        sizes = pa.compute.fill_null(size(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         part, start = np.cumsum(sizes) // most, 0
         for end in [*(np.flatnonzero(part[1:] != part[:-1]) + 1), len(sizes)] if len(sizes) else []:
             yield batch.slice(start, end - start)
