@@ -27,6 +27,8 @@ from cuadre.llm.words import small_batches
 SHARD = 1 << 20
 #: Pairs that a task counts before it passes them on.
 HELD = 1 << 20
+#: Tokens that are aligned at a time, unless one text has more.
+STEP = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -45,7 +47,7 @@ def _encode(bytes_file: str, pieces_file: str):
     """Both sequences of each text behind a space; none where the pieces don't spell the text."""
     def run(batches):
         model, pieces = _pieces(pieces_file)
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", 1 << 20):
             texts = batch.column("text").to_pylist()
             b = model.encode([text or "" for text in texts], num_threads=1)
             b = [own if text and _same(text, own, pieces) else [] for text, own in zip(texts, b)]
@@ -82,7 +84,7 @@ def _count_pairs(bytes_file: str, pieces_file: str):
         a_sizes, b_sizes = _sizes(byte_bpe.load(bytes_file)[1]), _sizes(_pieces(pieces_file)[1])
         held = pa.table({"pair": pa.array([], pa.int64()), "documents": pa.array([], pa.int64())})
         summed = lambda table: table.group_by("pair", use_threads=False).aggregate([("documents", "sum")]).rename_columns(["pair", "documents"])
-        for batch in small_batches(batches, "a"):
+        for batch in small_batches(batches, "a", STEP):
             links = link_tokens(batch.column("a"), batch.column("b"), a_sizes, b_sizes)
             once = pa.table({"text": links["text"], "pair": _pairs(links)}).group_by(["text", "pair"], use_threads=False).aggregate([])
             counts = once.group_by("pair", use_threads=False).aggregate([("text", "count")]).select(["pair", "text_count"]).rename_columns(["pair", "documents"])
@@ -127,7 +129,7 @@ def _joined(ids: pa.ListArray, ends: np.ndarray) -> pa.Array:
 def _report(bytes_file: str, pieces_file: str, folder: str, shards: int):
     def run(batches):
         a_sizes, b_sizes = _sizes(byte_bpe.load(bytes_file)[1]), _sizes(_pieces(pieces_file)[1])
-        for batch in small_batches(batches, "a"):
+        for batch in small_batches(batches, "a", STEP):
             a, b = batch.column("a"), batch.column("b")
             links = link_tokens(a, b, a_sizes, b_sizes)
             ends_a, ends_b = (links[name].to_numpy() for name in ("ends_a", "ends_b"))
