@@ -82,12 +82,15 @@ def _sizes(pieces: list[bytes]) -> pa.Array:
 def _count_pairs(bytes_file: str, pieces_file: str):
     def run(batches):
         a_sizes, b_sizes = _sizes(byte_bpe.load(bytes_file)[1]), _sizes(_pieces(pieces_file)[1])
-        held = pa.table({"pair": pa.array([], pa.int64()), "documents": pa.array([], pa.int64())})
-        summed = lambda table: table.group_by("pair", use_threads=False).aggregate([("documents", "sum")]).rename_columns(["pair", "documents"])
-        for batch in small_batches(batches, "a", STEP):
+
+        def counted(batch):
             links = link_tokens(batch.column("a"), batch.column("b"), a_sizes, b_sizes)
             once = pa.table({"text": links["text"], "pair": _pairs(links)}).group_by(["text", "pair"], use_threads=False).aggregate([])
-            counts = once.group_by("pair", use_threads=False).aggregate([("text", "count")]).select(["pair", "text_count"]).rename_columns(["pair", "documents"])
+            return once.group_by("pair", use_threads=False).aggregate([("text", "count")]).select(["pair", "text_count"]).rename_columns(["pair", "documents"])
+
+        held = pa.table({"pair": pa.array([], pa.int64()), "documents": pa.array([], pa.int64())})
+        summed = lambda table: table.group_by("pair", use_threads=False).aggregate([("documents", "sum")]).rename_columns(["pair", "documents"])
+        for counts in map(counted, small_batches(batches, "a", STEP)):
             held = summed(pa.concat_tables([held, counts]))
             if held.num_rows > HELD:
                 yield from held.combine_chunks().to_batches()
@@ -129,7 +132,8 @@ def _joined(ids: pa.ListArray, ends: np.ndarray) -> pa.Array:
 def _report(bytes_file: str, pieces_file: str, folder: str, shards: int):
     def run(batches):
         a_sizes, b_sizes = _sizes(byte_bpe.load(bytes_file)[1]), _sizes(_pieces(pieces_file)[1])
-        for batch in small_batches(batches, "a", STEP):
+
+        def aligned(batch):
             a, b = batch.column("a"), batch.column("b")
             links = link_tokens(a, b, a_sizes, b_sizes)
             ends_a, ends_b = (links[name].to_numpy() for name in ("ends_a", "ends_b"))
@@ -143,10 +147,11 @@ def _report(bytes_file: str, pieces_file: str, folder: str, shards: int):
                 total[sums["text"].to_numpy()] = sums[f"{name}_sum"].to_numpy()
             groups = pc.binary_join_element_wise(_joined(a, np.cumsum(ends_a)[closes]), _joined(b, np.cumsum(ends_b)[closes]), "|")
             groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(totals[1])).astype(np.int32)), groups), ";")
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pc.list_value_length(a).cast(pa.int64()), pc.list_value_length(b).cast(pa.int64()),
                  *(pa.array(totals[i]) for i in (1, 0, 2, 3)), groups],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        return map(aligned, small_batches(batches, "a", STEP))
     return run
 
 

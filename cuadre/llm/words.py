@@ -107,3 +107,4 @@ def small_batches(batches, text: str, most: int = 1 << 21):
         for end in [*(np.flatnonzero(part[1:] != part[:-1]) + 1), len(sizes)] if len(sizes) else []:
             yield batch.slice(start, end - start)
             start = end
+        batch = None  # frees it before the next one is read
