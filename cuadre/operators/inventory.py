@@ -27,35 +27,52 @@ def latest_snapshot(warehouse: DataFrame, catalog: DataFrame) -> DataFrame:
         "ml_code", "listing_id", "stock_total", "file_date", "file_name", "line_no")
 
 
-def combine_stock(home: DataFrame, snapshot: DataFrame) -> DataFrame:
+def combine_stock(home: DataFrame, snapshot: DataFrame, by: tuple = ()) -> DataFrame:
     """Home-stock rows with the warehouse stock of their SKU and the total on hand.
 
     Each home row pairs with every snapshot line of its exact code (k lines
     give k rows); with none it gets 0. Codes held only in the warehouse do
-    not appear. Total is null when the home units are null.
+    not appear. Total is null when the home units are null. Rows meet only
+    within the same keys ``by``, for several plans at once.
     """
-    wh = snapshot.select(F.col("ml_code").alias("_code"), F.col("stock_total").alias("_stock"))
-    j = home.join(wh, home["sku"] == wh["_code"], "left")
+    wh = snapshot.select(F.col("ml_code").alias("_code"), F.col("stock_total").alias("_stock"), *_renamed(by))
+    j = home.join(wh, _matching(home["sku"] == wh["_code"], home, wh, by), "left")
     stock = F.coalesce(F.col("_stock"), F.lit(0.0))
     return j.select(*HOME_COLUMNS, stock.alias("stock_total"),
-                    (stock + F.col("home_units")).alias("Total"))
+                    (stock + F.col("home_units")).alias("Total"), *by)
 
 
-def sku_demand(ledger: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
+def _renamed(by: tuple) -> list:
+    return [F.col(k).alias("_b_" + k) for k in by]
+
+
+def _matching(condition, left: DataFrame, right: DataFrame, by: tuple):
+    for key in by:
+        condition = condition & (left[key] == right["_b_" + key])
+    return condition
+
+
+def daily_units(ledger: DataFrame, by: tuple = ()) -> DataFrame:
+    """Units sold per SKU and day. Parts of a ledger give parts that add up, so ``sku_demand`` takes them in its place."""
+    return ledger.groupBy("SKU", "date_created", *by).agg(F.sum("quantity").alias("quantity"))
+
+
+def sku_demand(ledger: DataFrame, params: PlanParams = PlanParams(), by: tuple = ()) -> DataFrame:
     """Units sold per SKU over the window ending at the SKU's own last sale.
 
     One row per SKU value, null included. The ledger is read once and reduced
     to units per SKU and day, so that a best-selling SKU is a series of days
     by the time it is shuffled. A null SKU sells 0 units but keeps its dates.
+    With keys ``by`` there is one row per SKU and keys.
     """
-    daily = ledger.groupBy("SKU", "date_created").agg(F.sum("quantity").alias("_units"))
-    last = F.max("date_created").over(Window.partitionBy("SKU"))
+    daily = daily_units(ledger, by)
+    last = F.max("date_created").over(Window.partitionBy("SKU", *by))
     daily = daily.withColumn("date_last_sale", last).withColumn(
         "start_date_range", F.date_sub("date_last_sale", params.window_days))
     out = (daily.where(F.col("date_created") >= F.col("start_date_range"))
-           .groupBy("SKU", "date_last_sale", "start_date_range").agg(F.sum("_units").alias("_units")))
+           .groupBy("SKU", "date_last_sale", "start_date_range", *by).agg(F.sum("quantity").alias("_units")))
     units = F.when(F.col("SKU").isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_units"), F.lit(0.0)))
-    return out.select("SKU", units.alias("units_sold"), "date_last_sale", "start_date_range")
+    return out.select("SKU", units.alias("units_sold"), "date_last_sale", "start_date_range", *by)
 
 
 def add_plan_measures(rows: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
@@ -79,14 +96,14 @@ def select_plan(df: DataFrame, leading: tuple = ()) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in leading + PLAN_COLUMNS])
 
 
-def plan_inventory(stock: DataFrame, demand: DataFrame, params: PlanParams = PlanParams()) -> DataFrame:
+def plan_inventory(stock: DataFrame, demand: DataFrame, params: PlanParams = PlanParams(), by: tuple = ()) -> DataFrame:
     """Days of cover, reorder quantity and cover bucket per home-stock row.
 
     Demand attaches by SKU, null-safe; a row without demand sold 0 units and
     has no sale dates.
     """
     d = demand.select(F.col("SKU").alias("_sku"), F.col("units_sold").alias("_units"),
-                      "date_last_sale", "start_date_range")
-    j = stock.join(d, stock["sku"].eqNullSafe(d["_sku"]), "left")
+                      "date_last_sale", "start_date_range", *_renamed(by))
+    j = stock.join(d, _matching(stock["sku"].eqNullSafe(d["_sku"]), stock, d, by), "left")
     j = j.withColumn("units_sold", F.coalesce(F.col("_units"), F.lit(0.0)))
-    return select_plan(add_plan_measures(j, params))
+    return select_plan(add_plan_measures(j, params), by)

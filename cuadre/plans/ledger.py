@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.config import LedgerParams
-from cuadre.operators import dedupe, normalize, reconcile, rollup
+from cuadre.operators import corrections, dedupe, inventory, normalize, reconcile, rollup
 from cuadre.schemas import CANCELLED_SALES
 from cuadre.session import written
 from cuadre.sources.catalog import CleanFeeds
@@ -245,8 +245,12 @@ def first_loading_batch(lines: DataFrame, history: DataFrame, params: LedgerPara
 
 def write_batches(store: LedgerStore, feeds: CleanFeeds, lines: DataFrame, batches: list,
                   params: LedgerParams = LedgerParams(), consumed_files: DataFrame | None = None,
-                  on_step=None) -> str:
-    """Stage, write the cancelled log, ledger and transaction ledger, then commit ``batches``."""
+                  on_step=None, carry_state: bool = False) -> str:
+    """Stage, write the cancelled log, ledger and transaction ledger, then commit ``batches``.
+
+    ``carry_state`` also writes what later batches build on: units per SKU and day, the totals of each
+    operation, and the adjustments for refunds of sales that earlier batches loaded.
+    """
     step = on_step or (lambda name, value: None)
     attempt = new_attempt()
     chain = Chain(feeds, params, lines, BATCH)
@@ -263,6 +267,13 @@ def write_batches(store: LedgerStore, feeds: CleanFeeds, lines: DataFrame, batch
     entered = store.read_attempt("sales_ledger", batches, attempt)
     store.write_batches("transaction_ledger", rollup.unpivot_measures(entered), attempt, ledger_write_order())
     step("transactions_written", attempt)
+    if carry_state:
+        store.write_batches("daily_units", inventory.daily_units(entered, BATCH), attempt)
+        store.write_batches("operation_totals", corrections.operation_totals(live, BATCH), attempt)
+        totals = store.read("operation_totals").unionByName(store.read_attempt("operation_totals", batches, attempt))
+        late = corrections.late_refunds(normalize.normalize_activities(feeds.activities, BATCH), chain.payments(), totals)
+        store.write_batches("refund_adjustments", corrections.refund_adjustments(late, store.read("refund_adjustments")), attempt)
+        step("adjustments_written", attempt)
     store.commit(attempt, batches, consumed_files)
     step("committed", batches)
     return attempt
@@ -279,5 +290,5 @@ def run_batches(store: LedgerStore, feeds: CleanFeeds, batches: list, params: Le
     """
     history = store.read("sales_ledger")
     lines = first_loading_batch(feeds.activities, history, params)
-    write_batches(store, feeds, lines, batches, params, consumed_files, on_step)
+    write_batches(store, feeds, lines, batches, params, consumed_files, on_step, carry_state=True)
     return batches

@@ -142,3 +142,13 @@ INVENTORY_PLAN = ddl(
 # Grouping keys of the order roll-up; a null is a key value of its own.
 ROLLUP_KEYS = ("order_id", "SKU", "reason", "item_id", "external_reference", "marketplace", "status",
                "status_detail", "operation_type", "shipment_status", "pack_id")
+
+OPERATION_AMOUNTS = ("transaction_amount", "sale_amount", "marketplace_fee", "shipping_cost_by_seller",
+                     "shipping_cost_by_customer", "coupon_fee", "taxes_amount", "net_received_amount", "amount_refunded")
+
+OPERATION_TOTALS = ddl("operation_id string, refunded boolean, " + ", ".join(f"{c} decimal(24,6)" for c in OPERATION_AMOUNTS))
+
+REFUND_ADJUSTMENTS = ddl("loaded_batch_id date, operation_id string, order_id string, SKU string, "
+                         + ", ".join(f"{c} decimal(24,6)" for c in OPERATION_AMOUNTS))
+
+DAILY_UNITS = ddl("SKU string, date_created date, quantity double")

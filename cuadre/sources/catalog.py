@@ -39,26 +39,28 @@ def file_dates(feeds: Feeds) -> DataFrame:
     return out
 
 
-def file_catalog(feeds: Feeds) -> DataFrame:
+def feed_files(feed: str, lines: DataFrame) -> DataFrame:
+    """One row per file of a feed: feed, file_name, file_date, line_count and bad_lines (malformed purchase dates)."""
+    bad = F.count_if(bad_purchase_date(F.col("date_created"))) if feed == "activities" else F.lit(0).cast("bigint")
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"), bad.alias("bad_lines"))
+    return per_file.select(F.lit(feed).alias("feed"), "file_name", file_date(feed, F.col("file_name")).alias("file_date"),
+                           "line_count", "bad_lines")
+
+
+def with_reason(files: DataFrame) -> DataFrame:
     """feed, file_name, file_date, line_count and quarantine reason (null when usable)."""
-    parts = []
-    for feed in DATED_FEEDS:
-        df = feeds.get(feed)
-        aggs = [F.count(F.lit(1)).alias("line_count")]
-        if feed == "activities":
-            aggs.append(F.count_if(bad_purchase_date(F.col("date_created"))).alias("bad_lines"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias("bad_lines"))
-        per_file = df.groupBy("file_name").agg(*aggs)
-        parts.append(per_file.select(
-            F.lit(feed).alias("feed"), "file_name",
-            file_date(feed, F.col("file_name")).alias("file_date"), "line_count", "bad_lines"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
     reason = (F.when(F.col("file_date").isNull(), F.lit("bad_name"))
               .when(F.col("bad_lines") > 0, F.lit("bad_date")))
-    return out.select("feed", "file_name", "file_date", "line_count", reason.alias("reason"))
+    return files.select("feed", "file_name", "file_date", "line_count", reason.alias("reason"))
+
+
+def file_catalog(feeds: Feeds) -> DataFrame:
+    """Every file of the dated feeds: feed, file_name, file_date, line_count and quarantine reason."""
+    out = None
+    for feed in DATED_FEEDS:
+        part = feed_files(feed, feeds.get(feed))
+        out = part if out is None else out.unionByName(part)
+    return with_reason(out)
 
 
 @dataclass(frozen=True)

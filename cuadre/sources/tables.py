@@ -25,6 +25,9 @@ LEDGER_TABLES = {
     "sales_ledger": schemas.SALES_LEDGER,
     "transaction_ledger": schemas.TRANSACTION_LEDGER,
     "cancelled_sales": schemas.CANCELLED_SALES,
+    "operation_totals": schemas.OPERATION_TOTALS,
+    "refund_adjustments": schemas.REFUND_ADJUSTMENTS,
+    "daily_units": schemas.DAILY_UNITS,
 }
 
 COMMITS = T.StructType([T.StructField("batch_id", T.DateType(), True),
@@ -102,10 +105,10 @@ class LedgerStore:
 
     # -- tables ----------------------------------------------------------
     def write_batches(self, name: str, df: DataFrame, attempt: str, order: list | None = None) -> None:
-        """Write the rows of every ``batch_id`` in ``df`` under this attempt's partitions."""
+        """Write the rows of every ``batch_id`` in ``df`` under this attempt's partitions, each file in ``order``."""
         out = df.withColumn("attempt", F.lit(attempt))
         if order:
-            out = out.orderBy("batch_id", *order)
+            out = out.sortWithinPartitions("batch_id", "attempt", *order)
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id", "attempt").parquet(self.path(name)))
 
@@ -144,7 +147,7 @@ class LedgerStore:
         """Write an attempt's reconciled rows once and read them back, cutting lineage."""
         p = self.path(f"_staging/attempt={attempt}")
         df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind").parquet(p)
-        return self.spark.read.parquet(p)
+        return self.spark.read.schema(df.schema).parquet(p)
 
     def replace(self, name: str, df: DataFrame, schema: T.StructType) -> DataFrame:
         """Replace a whole table (the inventory plan) and read it back."""
