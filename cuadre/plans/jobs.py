@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cuadre.config import BANNER_FEEDS, WORKBOOK_FEEDS, LedgerParams, PlanParams
 from cuadre.operators import dedupe, inventory, reconcile, rollup
-from cuadre.plans import audits, backtest, forecast, reports
+from cuadre.plans import audits, backtest, forecast, reports, trading
 from cuadre.sources import archive, manifest
 from cuadre.plans.ledger import Chain, cold_start_batch_id, quantified, run_batch
 from cuadre.schemas import INVENTORY_PLAN
@@ -426,3 +426,28 @@ def refund_risk_model(spark: SparkSession, root: str) -> DataFrame:
 def channel_fee_rates(spark: SparkSession, root: str) -> DataFrame:
     """Fee, shipping and net rates of gross per month and channel, over sales without refunds."""
     return reports.channel_fee_rates(_ledger(spark, root))
+
+
+# -- running the shop ------------------------------------------------------------
+
+def purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What to order: one folder of lines per provider, and lines without a provider apart."""
+    c = chain(spark, root)
+    snapshot = inventory.latest_snapshot(c.feeds.warehouse_stock, c.feeds.catalog)
+    lines = written(trading.purchase_orders(c.feeds.home_stock, snapshot, inventory.sku_demand(c.ledger()), c.feeds.product_costs), "order-lines")
+    folder = work_dir(spark, "purchase-orders")
+    named, unnamed = lines.where(F.col("provider").isNotNull()), lines.where(F.col("provider").isNull())
+    named.withColumn("order_for", F.col("provider")).write.mode("overwrite").partitionBy("order_for").parquet(f"{folder}/orders")
+    unnamed.write.mode("overwrite").parquet(f"{folder}/without_provider")
+    read = spark.read.schema(lines.schema)
+    return read.parquet(f"{folder}/orders").drop("order_for").unionByName(read.parquet(f"{folder}/without_provider"))
+
+
+def receivables_by_month(spark: SparkSession, root: str) -> DataFrame:
+    c = chain(spark, root)
+    latest = written(reports.latest_operation_state(c.activities()), "latest-operations")
+    return trading.receivables_by_month(latest, c.settlement())
+
+
+def sold_together(spark: SparkSession, root: str) -> DataFrame:
+    return trading.sold_together(latest_operation_state(spark, root))

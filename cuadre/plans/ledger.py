@@ -18,12 +18,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cuadre.config import LedgerParams
 from cuadre.operators import corrections, dedupe, inventory, normalize, reconcile, rollup
-from cuadre.schemas import CANCELLED_SALES
+from cuadre.functions.money import sum_or_zero, total
+from cuadre.schemas import CANCELLED_SALES, LEDGER_MEASURES
 from cuadre.session import written
 from cuadre.sources.catalog import CleanFeeds
 from cuadre.sources.tables import LedgerStore, new_attempt
@@ -248,6 +249,8 @@ def write_batches(store: LedgerStore, feeds: CleanFeeds, lines: DataFrame, batch
                   on_step=None, carry_state: bool = False) -> str:
     """Stage, write the cancelled log, ledger and transaction ledger, then commit ``batches``.
 
+    Totals observed during both ledgers' writes must agree, or nothing is committed.
+
     ``carry_state`` also writes what later batches build on: units per SKU and day, the totals of each
     operation, and the adjustments for refunds of sales that earlier batches loaded.
     """
@@ -262,10 +265,17 @@ def write_batches(store: LedgerStore, feeds: CleanFeeds, lines: DataFrame, batch
     step("cancelled_written", attempt)
     live = stage.where(F.col("kind") != "cancelled").select(*recon_cols)
     ledger = ledger_from_live(live, chain.report(), feeds.product_costs, params, BATCH)
+    booked, entries = Observation(), Observation()
+    ledger = ledger.observe(booked, *[total(sum_or_zero(F.col(m))).alias(m) for m in LEDGER_MEASURES])
     store.write_batches("sales_ledger", ledger, attempt, ledger_write_order())
     step("ledger_written", attempt)
     entered = store.read_attempt("sales_ledger", batches, attempt)
-    store.write_batches("transaction_ledger", rollup.unpivot_measures(entered), attempt, ledger_write_order())
+    transactions = rollup.unpivot_measures(entered)
+    transactions = transactions.observe(entries, *[total(sum_or_zero(F.when(F.col("transaction_type") == m, F.col("amount")))).alias(m)
+                                                   for m in LEDGER_MEASURES])
+    store.write_batches("transaction_ledger", transactions, attempt, ledger_write_order())
+    if booked.get != entries.get:
+        raise ValueError(f"not committed: the ledger's totals {booked.get} differ from its transactions' {entries.get}")
     step("transactions_written", attempt)
     if carry_state:
         store.write_batches("daily_units", inventory.daily_units(entered, BATCH), attempt)

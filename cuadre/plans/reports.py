@@ -17,6 +17,7 @@ from cuadre.functions.dates import month_start, week_start
 from cuadre.functions.money import is_exactly, is_not, sum_or_zero, total
 from cuadre.functions.text import strip_chars
 from cuadre.operators.dedupe import latest_per_key
+from cuadre.session import written
 
 # -- ledger reports ------------------------------------------------------------
 
@@ -93,9 +94,10 @@ def running_share(df: DataFrame, order: list, value: str, buckets: int = 16) ->
 
     The rows are range-partitioned on the order, each range summed locally,
     and the per-range totals (one small row each) turned into offsets, so no
-    single task sees every row.
+    single task sees every row. The ranges are written before they are summed,
+    so that sums and offsets come from the same bounds.
     """
-    ranged = df.repartitionByRange(buckets, *order).withColumn("_part", F.spark_partition_id())
+    ranged = written(df.repartitionByRange(buckets, *order).withColumn("_part", F.spark_partition_id()), "ranges")
     local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_local", F.sum(value).over(local))
     parts = ranged.groupBy("_part").agg(F.sum(value).alias("_part_sum"))
