@@ -1,0 +1,102 @@
+"""Stateful operators that hold one payment operation each and emit what a micro-batch changes of it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import Decimal
+
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor
+
+from cuadre.config import REFUNDED_STATUS, SHIPPING_TYPE
+
+_VERSION = ("file_date", "file_name", "line_no")
+
+
+def columns(ddl: str) -> list[str]:
+    """The names in a list of columns with their types."""
+    return [column.split()[0].rstrip(":") for column in ddl.split(", ")]
+
+
+def _age(version) -> tuple:
+    """Order of exported versions: by export date, file and line."""
+    return tuple(version[c] for c in _VERSION)
+
+
+class DailyChanges(StatefulProcessor):
+    """Takes an operation's old state out of its day and adds the new one.
+
+    Input rows carry the columns of ``STATE``; output rows add up to the daily totals.
+    """
+
+    STATE = "file_date date, file_name string, line_no int, date_created date, operation_type string, status string, transaction_amount decimal(18,2)"
+    OUTPUT = "date_created date, operations long, approved long, approved_amount decimal(38,6), refunded long, other long"
+
+    def init(self, handle) -> None:
+        self.latest = handle.getValueState("latest", self.STATE)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        names = columns(self.STATE)
+        old = dict(zip(names, self.latest.get())) if self.latest.exists() else None
+        new = max((row.asDict() for row in rows), key=_age)
+        if old is None or _age(new) > _age(old):
+            self.latest.update(tuple(new[c] for c in names))
+            before, after = self._counts(old), self._counts(new)
+            if before != after:
+                for counts, sign in ((before, -1), (after, 1)):
+                    if counts is not None:
+                        yield Row(**{name: value if name == "date_created" else sign * value for name, value in counts.items()})
+
+    @staticmethod
+    def _counts(state: dict | None) -> dict | None:
+        """What an operation adds to its day; shipping charges and unseen operations add nothing."""
+        if state is None or state["operation_type"] == SHIPPING_TYPE:
+            return None
+        approved, refunded = state["status"] == "approved", state["status"] == REFUNDED_STATUS
+        amount = state["transaction_amount"] if approved else None
+        return {"date_created": state["date_created"], "operations": 1, "approved": int(approved), "approved_amount": amount or Decimal(0),
+                "refunded": int(refunded), "other": int(not approved and not refunded)}
+
+    def close(self) -> None:
+        pass
+
+
+class SettlementMatch(StatefulProcessor):
+    """Holds an operation's newest state and its distinct settlement movements, whichever comes first.
+
+    Input rows are payment lines (``movement`` null) or settlement movements. An output row is the match as it now
+    stands; ``live`` is false for shipping charges and refunded operations.
+    """
+
+    OPERATION = "file_date date, file_name string, line_no int, status string, operation_type string"
+    MOVEMENTS = "movements array<struct<movement: string, file_date: date, amount: decimal(18,2)>>"
+    OUTPUT = "operation_id string, live boolean, status string, settled_lines long, settled_gross decimal(38,6), first_settled_file_date date"
+
+    def init(self, handle) -> None:
+        self.operation = handle.getValueState("operation", self.OPERATION)
+        self.settled = handle.getValueState("movements", self.MOVEMENTS)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        operation = tuple(self.operation.get()) if self.operation.exists() else None
+        settled = {m[0]: (m[1], m[2]) for m in self.settled.get()[0]} if self.settled.exists() else {}
+        before = operation, dict(settled)
+        for row in rows:
+            if row["movement"] is None:
+                version = tuple(row[c] for c in (*_VERSION, "status", "operation_type"))
+                operation = version if operation is None or version[:3] > operation[:3] else operation
+            else:  # of a movement's copies the newest export counts
+                settled[row["movement"]] = (max(row["file_date"], settled.get(row["movement"], (row["file_date"],))[0]), row["amount"])
+        if (operation, settled) == before:
+            return
+        if operation != before[0]:
+            self.operation.update(operation)
+        if settled != before[1]:
+            self.settled.update(([(movement, *rest) for movement, rest in settled.items()],))
+        if operation is not None:
+            amounts = [amount for _, amount in settled.values() if amount is not None]
+            yield Row(operation_id=key[0], live=operation[4] != SHIPPING_TYPE and operation[3] != REFUNDED_STATUS, status=operation[3],
+                      settled_lines=len(settled), settled_gross=sum(amounts) if amounts else None,
+                      first_settled_file_date=min((day for day, _ in settled.values()), default=None))
+
+    def close(self) -> None:
+        pass
