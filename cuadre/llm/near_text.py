@@ -208,8 +208,18 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wid
 
 
 def keep_one_of_each(docs: DataFrame, id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """The first document of each group of near-duplicates, with the columns it came with. Rows without an id stay."""
-    found = near_duplicates(docs, id, text, width, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
+    """The first document of each group of near-duplicates, with the columns it came with.
+
+    Of rows that repeat the first document's id, one stays. Rows without an id or without words stay.
+    """
+    found = written(near_duplicates(docs, id, text, width, percent).where("n_shingles > 0 and doc_id is not null"), "near-duplicate-groups")
+    dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
+    repeated = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
     names = [f"c{i}" for i in range(len(docs.columns))]
+    own = names[docs.columns.index(id)]
     plain = docs.toDF(*names)
-    return plain.join(found, plain[names[docs.columns.index(id)]].cast("long") == F.col("_dropped"), "left_anti").toDF(*docs.columns)
+    among = lambda ids, how: plain.join(ids, F.col(own).cast("long") == F.col("_id"), how)
+    kept = among(dropped.unionByName(repeated), "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(among(repeated, "left_semi").dropDuplicates([own]))
+    return kept.toDF(*docs.columns)

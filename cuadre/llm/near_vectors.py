@@ -71,8 +71,13 @@ def fit_quantiser(sample: np.ndarray, lists: int, subspaces: int = 8, codes: int
 
 
 def _unit(column: pa.Array, dims: int) -> np.ndarray:
-    x = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims)
-    return x / np.linalg.norm(x / np.abs(x).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(x).max(1, keepdims=True)
+    return _scaled(column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dims))
+
+
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """The rows at length 1. Their greatest number is made 1 first, so that no square is lost to rounding."""
+    x = x / np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _radius(least_cosine: float) -> float:
@@ -149,7 +154,7 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
         own = classes.where(F.size("vector") == dims)
         sample = own.select("vector").orderBy(F.xxhash64("vec_id")).limit(most_sample).toPandas()["vector"]
         x = np.stack(sample).astype(float)
-        q = fit_quantiser(x / np.linalg.norm(x, axis=1, keepdims=True), lists=max(1, min(256, int(math.sqrt(n) / 4))))
+        q = fit_quantiser(_scaled(x), lists=max(1, min(256, int(math.sqrt(n) / 4))))
         kinds = f"label {own.schema['label'].dataType.simpleString()}, vector array<double>, vec_id long, copies long, list int, asks array<int>"
         placed = written(own.mapInArrow(_assign(q, _radius(least_cosine)), kinds), "vector-lists")
         sizes = placed.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("held"))

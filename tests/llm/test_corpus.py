@@ -95,7 +95,10 @@ def test_near_duplicates_match_all_pairs(docs, none):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 group[a] = group[b] = min(group[a], group[b])
     assert {i: r.component_id for i, r in rows.items()} == group
-    assert near_text.keep_one_of_each(docs).columns == docs.columns
+    kept = near_text.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    ids = [r.doc_id for r in kept.collect()]
+    assert ids.count(5) == 1 and {0, 1, 2, None} <= set(ids) and 6 not in ids  # row 5 comes twice, and once more under id 6
     assert near_text.near_duplicates(none).count() == 0
 
 
@@ -112,6 +115,13 @@ def test_near_vectors_match_all_pairs(spark):
     assert found == dict(enumerate(want)) | dict.fromkeys(range(100, 106), 0)
 
 
+def test_one_tiny_vector_spoils_no_link(spark):
+    x = np.random.default_rng(3).normal(size=(60, 16)).repeat(2, axis=0)
+    x[7] *= 1e-200
+    found = near_vectors.near_vectors(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int"))
+    assert {r.n_links for r in found.collect()} == {1}
+
+
 def test_near_vectors_of_few_directions_match_all_pairs(spark):
     r = np.random.default_rng(2)
     x = r.normal(size=(1600, 8)) @ r.normal(size=(8, 128))
