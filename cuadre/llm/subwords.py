@@ -197,19 +197,28 @@ def _vocabulary(model_file: str | None) -> Vocabulary:
 
 
 def encode_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", model_file: str | None = None,
-                     chance: float = 0.1, seed: int = 0, draws: int = 4) -> DataFrame:
+                     chance: float = 0.1, seed: int = 0, draws: int = 64) -> DataFrame:
     """(doc_id, text, pieces): the piece numbers of each text.
 
     ``chance`` is that of skipping a merge; 0 gives plain BPE. ``draws`` is the number of
-    segmentations a word can have under one seed. The same id, text and seed give the same pieces.
+    segmentations a word can have under one seed. The same id, text and seed give the same pieces, but
+    rows that repeat the id of the row before them, as copies in a mix do, get pieces of their own.
     A null or empty text has no pieces.
     """
     v = _vocabulary(model_file)
     docs = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(F.col(id).cast("string")).alias("key"))
 
     def run(batches):
+        last, copies = None, 0
         for batch in small_batches(batches, "text", 1 << 22):
-            pieces = encode(v, batch.column("text"), batch.column("key").to_numpy().view(np.uint64), chance, seed, draws)
+            keys = batch.column("key").to_numpy().view(np.uint64)
+            if not len(keys):
+                continue
+            firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            copy = np.arange(len(keys)) - np.repeat(firsts, np.diff(np.append(firsts, len(keys))))
+            copy[: firsts[1] if len(firsts) > 1 else None] += copies if keys[0] == last else 0
+            last, copies = keys[-1], int(copy[-1]) + 1
+            pieces = encode(v, batch.column("text"), np.where(copy > 0, mix(keys + copy.astype(np.uint64)), keys), chance, seed, draws)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pieces], ["doc_id", "text", "pieces"])
     return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, pieces array<int>")
 

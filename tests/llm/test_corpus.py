@@ -130,7 +130,7 @@ def test_near_vectors_of_few_directions_match_all_pairs(spark):
     assert found == dict(enumerate((u @ u.T >= 0.93).sum(1) - 1))
 
 
-def test_pieces_are_those_of_the_library_and_decode(docs, none):
+def test_pieces_are_those_of_the_library_and_decode(spark, docs, none):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     v, library = subwords.Vocabulary(file), sentencepiece.SentencePieceProcessor(model_file=file)
     ids = np.arange(len(TEXTS)).astype(np.uint64)
@@ -139,6 +139,8 @@ def test_pieces_are_those_of_the_library_and_decode(docs, none):
     dropped = subwords.decode_documents(subwords.encode_documents(docs, chance=0.3, seed=1)).collect()
     assert all(r.decoded == (r.text or "") for r in dropped) and len(dropped) == docs.count()
     assert any(r.doc_id == 8 and r.pieces != plain[8] for r in dropped)
+    copies = subwords.encode_documents(spark.createDataFrame([(8, TEXTS[8])] * 5, "doc_id long, text string").coalesce(1)).collect()
+    assert len({tuple(r.pieces) for r in copies}) == 5
     assert subwords.decode_documents(subwords.encode_documents(none)).count() == 0
 
 
