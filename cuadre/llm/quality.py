@@ -77,7 +77,8 @@ def text_measures(text: Column, window: int = 5) -> Column:
 
     return F.struct(once(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), counts).alias("words"),
                     once(lines, line_counts).alias("lines"),
-                    count(r"\p{Lu}").alias("n_capitals"), count(r"!").alias("n_shouts"))
+                    count(r"\p{Lu}").alias("n_capitals"), count(r"!").alias("n_shouts"),
+                    count(r"[\p{L}&&[^\p{IsLatin}]]").alias("n_other_letters"))
 
 
 def passes(m: Column, rules: dict[str, tuple] = RULES) -> Column:
@@ -96,6 +97,8 @@ def passes(m: Column, rules: dict[str, tuple] = RULES) -> Column:
         "duplicate_line_share": per(lines["n_dup_lines"], lines["n_lines"]),
         "bullet_line_share": per(lines["n_bullet_lines"], lines["n_lines"]),
     }
+    # the stop words are of languages in Latin letters and tell nothing of others
+    value["stop_word_share"] = F.when(2 * m["n_other_letters"] > words["word_chars"], 1.0).otherwise(value["stop_word_share"])
     held = F.lit(True)
     for name, (least, most) in rules.items():
         held = held & (value[name] >= least if least is not None else True) & (value[name] <= most if most is not None else True)

@@ -55,6 +55,13 @@ def test_quality_counts_match_plain_counts(docs, none):
     assert quality.keep_good_texts(none).count() == 0
 
 
+def test_stop_words_are_not_asked_of_other_alphabets(spark):
+    russian, nonsense = (" ".join(np.random.default_rng(0).choice(words.split(), 150)) for words in
+                         ("река камень свет идёт через холм дом был маленький зелёный лес поле утро вечер", "stone river light walks hill house small green wood field morning evening"))
+    kept = quality.keep_good_texts(spark.createDataFrame([(1, russian), (2, nonsense)], "doc_id long, text string"))
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_common_lines_go_from_every_text(docs, none):
     key = lambda line: line.strip(" \t\n\r\x0b\x0c").lower()
     rows = docs.collect()
