@@ -140,17 +140,26 @@ def ledger_from_live(live: DataFrame, report: DataFrame, costs: DataFrame,
     return rollup.add_product_cost(orders, costs, params, by)
 
 
+def loaded_references(references: DataFrame, history: DataFrame) -> DataFrame:
+    """The history's rows (reference only) that share one of ``references``.
+
+    Only ``references`` travels: it is broadcast where Spark finds it small enough, however long the
+    history is, and the history's reference column is read in place.
+    """
+    return history.select("external_reference").join(references, "external_reference", "left_semi")
+
+
 def drop_loaded_references(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Activities lines whose reference is not already in the ledger history.
 
-    A null reference counts as loaded once any history row has a null
-    reference. Non-null references go through a left anti join; the null
-    case is decided by one existence check, so null references never pile
-    up on a single join task.
+    The few references found in the history are written first, and the lines
+    are then compared with those alone. A null reference counts as loaded once
+    any history row has a null reference; that is decided by one existence
+    check, so null references never pile up on a single join task.
     """
-    refs = history.select(F.col("external_reference").alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     keyed = lines.where(F.col("external_reference").isNotNull())
-    keyed = keyed.join(refs, keyed["external_reference"] == refs["_ref"], "left_anti")
+    references = written(keyed.select("external_reference").distinct(), "new-references")
+    keyed = keyed.join(written(loaded_references(references, history), "loaded-references"), "external_reference", "left_anti").select(*lines.columns)
     history_has_null = history.where(F.col("external_reference").isNull()).limit(1).count() > 0
     if history_has_null:
         return keyed

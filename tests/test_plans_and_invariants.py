@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.plans import jobs
+from cuadre.plans.ledger import drop_loaded_references, loaded_references
 from cuadre.schemas import LEDGER_MEASURES
+from cuadre.session import work_dir, written
 from tests.oracle import rows_of
 
 PLAN_JOBS = ["product_cost", "order_rollup", "sku_demand", "monthly_pnl_by_channel", "shipping_allocation",
@@ -57,3 +59,17 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_the_ledger_history_is_not_shuffled_to_find_new_sales(spark):
+    folder = work_dir(spark, "history")
+    spark.range(200_000).selectExpr("if(id % 1000 = 0, null, concat('r', id)) as external_reference", "id").write.parquet(f"{folder}/history")
+    history = spark.read.parquet(f"{folder}/history")
+    references = written(spark.createDataFrame([("r5",), ("new",)], "external_reference string"), "references")
+    hits = loaded_references(references, history)
+    assert [r.external_reference for r in hits.collect()] == ["r5"]
+    plan = hits._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    lines = spark.createDataFrame([(1, "r5"), (2, "new"), (3, "new"), (4, None)], "line_no int, external_reference string")
+    assert {r.line_no for r in drop_loaded_references(lines, history).collect()} == {2, 3}
+    assert {r.line_no for r in drop_loaded_references(lines, history.where("id < 0")).collect()} == {1, 2, 3, 4}
