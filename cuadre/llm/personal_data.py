@@ -1,10 +1,10 @@
 """Personal data in texts, and the words that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers. Words that stand near such a
-value can identify it as well. How much a word tells about a value is their pointwise mutual
-information over the corpus, as a share of the value's own information: 1 means that whoever knows
-the word knows the value. Words above one threshold are generalised, above a higher one removed.
-Everything runs as Spark SQL functions and joins.
+Patterns find e-mail addresses, IP addresses, card and phone numbers. Words that share texts with such
+a value can identify it as well, wherever they stand. How much a word tells about a value is their
+pointwise mutual information over whole texts, as a share of the value's own information: 1 means that
+whoever knows the word knows the value. Words above one threshold are generalised, above a higher one
+removed, in every text that holds them. Everything runs as Spark SQL functions and joins.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "generalise", "remove"]
-#: Characters on either side of a value in which words count as standing near it.
-NEAR = 60
 _TERM = r"\p{L}{3,}"
 
 
@@ -85,36 +83,45 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*(found(rank, kind) for rank, kind in enumerate(PATTERNS))))
 
 
-def _near_words(text: Column, spans: Column) -> Column:
-    """The whole words beside each value, as structs of value, start, end and word."""
-    def beside(span: Column, begin: Column, end: Column, whole) -> Column:
-        return F.transform(F.filter(matches(F.substring(text, begin + 1, end - begin), _TERM), whole), lambda m: F.struct(
-            span["value"].alias("value"), (begin + m["start"]).alias("start"), (begin + m["end"]).alias("end"), F.lower(m["value"]).alias("word")))
-
-    before = lambda s: once(F.greatest(s["start"] - NEAR, F.lit(0)), lambda a: beside(s, a, s["start"], lambda m: (m["start"] > 0) | (a == 0)))
-    after = lambda s: beside(s, s["end"], s["end"] + NEAR, lambda m: (m["end"] < NEAR) | (s["end"] + m["end"] == F.length(text)))
-    return F.filter(F.flatten(F.transform(spans, lambda s: F.concat(before(s), after(s)))),
-                    lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+def _words(text: Column) -> Column:
+    """The distinct words of a text in small letters."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_TERM), F.lit(0)), F.lower))
 
 
 def _telling_words(found: DataFrame, texts: DataFrame, generalise: float, remove: float, least_texts: int) -> DataFrame:
-    """(text_key, words): the spans of words that reveal a value near them.
+    """(word, rank): the words that reveal some value, with the rank of what becomes of them.
 
-    A word needs ``least_texts`` different texts in which it stands near the value, so copies of one text prove nothing.
+    A word needs ``least_texts`` different texts that it shares with the value, so copies of one text prove nothing.
+    Values that stand in the same texts are told by the same words, so they are counted once, as one group.
+    Words too common to tell a value are left out before words and values are paired.
     """
-    near = found.select("text_key", "row", F.explode("near").alias("n")).select("text_key", "row", "n.*")
-    pairs = (near.groupBy("value", "word").agg(F.countDistinct("text_key").alias("different"), F.countDistinct("row").alias("both"))
-             .where(F.col("different") >= least_texts))
-    words = (texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("word"))
-             .groupBy("word").agg(F.count("*").alias("texts")))
-    values = found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value")).groupBy("value").agg(F.count("*").alias("held"))
-    total = found.agg(F.count("*").alias("total"))
-    surprise = F.log(F.lit(float(max(total.first()["total"], 1))) / F.col("held"))
-    told = F.when(surprise > 0, 1 - F.log(F.col("texts") / F.col("both")) / surprise)
-    telling = (pairs.join(words, "word").join(values, "value").withColumn("told", told).where(F.col("told") >= generalise)
-               .select("value", "word", F.when(F.col("told") >= remove, len(PATTERNS) + 1).otherwise(len(PATTERNS)).alias("rank")))
-    return (near.join(telling, ["value", "word"]).groupBy("text_key", "start", "end").agg(F.max("rank").alias("rank")).groupBy("text_key").agg(
-        F.collect_list(F.struct("start", "rank", "end", F.get(F.array(*map(F.lit, KINDS)), F.col("rank")).alias("kind"), F.lit(None).cast("string").alias("value"))).alias("words")))
+    held = (found.where(F.size("spans") > 0).select("text_key", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
+            .groupBy("value", "text_key").agg(F.count("*").alias("copies")))
+    groups = (held.groupBy("value").agg(F.count("*").alias("different"), F.sum("copies").alias("held"), F.bit_xor(F.xxhash64("text_key")).alias("which"))
+              .where(F.col("different") >= least_texts))
+    groups = written(groups.select("value", "held", F.xxhash64("different", "held", "which").alias("group")), "shared-values")
+    total = float(max(found.count(), 1))
+    carriers = written(held.join(groups, "value").select("text_key", "group", "held").distinct()
+                       .withColumn("surprise", F.log(F.lit(total) / F.col("held"))).where(F.col("surprise") > 0), "value-texts")
+    common = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("texts"))
+    inside = (texts.join(carriers.select("text_key").distinct(), "text_key", "left_semi").select("text_key", F.explode(_words(F.col("text"))).alias("word"))
+              .groupBy("text_key", "word").agg(F.count("*").alias("copies")))
+    inside = inside.join(common.join(inside.select("word").distinct(), "word", "left_semi"), "word")
+    pairs = (inside.join(carriers, "text_key").where(F.log(F.col("texts") / F.col("held")) <= (1 - generalise) * F.col("surprise") + 1e-9)
+             .groupBy("group", "word").agg(F.count("*").alias("different"), F.sum("copies").alias("both"), F.first("texts").alias("texts"), F.first("surprise").alias("surprise")))
+    told = 1 - F.log(F.col("texts") / F.col("both")) / F.col("surprise")
+    return (pairs.where(F.col("different") >= least_texts).groupBy("word").agg(F.max(told).alias("told")).where(F.col("told") >= generalise)
+            .select("word", F.when(F.col("told") >= remove, len(PATTERNS) + 1).otherwise(len(PATTERNS)).alias("rank")))
+
+
+def _word_spans(texts: DataFrame, telling: DataFrame) -> DataFrame:
+    """(text_key, words): where telling words stand, for each different text that holds any."""
+    hits = (texts.select("text_key", F.explode(_words(F.col("text"))).alias("word")).join(telling, "word").distinct()
+            .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("ranks")))
+    span = lambda m, rank: F.struct(m["start"].alias("start"), rank.alias("rank"), m["end"].alias("end"), F.get(F.array(*map(F.lit, KINDS)), rank).alias("kind"),
+                                    F.lit(None).cast("string").alias("value"))
+    marked = F.filter(F.transform(matches(F.col("text"), _TERM), lambda m: span(m, F.col("ranks")[F.lower(m["value"])])), lambda s: s["rank"].isNotNull())
+    return texts.join(hits, "text_key").dropDuplicates(["text_key"]).select("text_key", marked.alias("words"))
 
 
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", generalise: float = 0.8, remove: float = 0.95,
@@ -124,13 +131,13 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text",
     ``text_key`` is the text's 64-bit hash. A null or empty text has no spans. Repeated rows have the same spans.
     """
     texts = docs.select(F.col(id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    both = once(pattern_spans(F.col("text")), lambda spans: F.struct(spans.alias("spans"), F.when(
-        F.size(spans) > 0, _near_words(F.col("text"), spans)).alias("near")))
-    found = written(texts.select("doc_id", "text_key", F.monotonically_increasing_id().alias("row"), both.alias("x"))
-                    .select("doc_id", "text_key", "row", "x.*"), "personal-data")
-    telling = _telling_words(found, texts, generalise, remove, least_texts)
-    return found.join(telling, "text_key", "left").select("doc_id", "text_key", F.when(
-        F.col("words").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", F.coalesce("words", F.array())))).alias("spans"))
+    found = written(texts.select("doc_id", "text_key", pattern_spans(F.col("text")).alias("spans")), "personal-data")
+    telling = written(_telling_words(found, texts, generalise, remove, least_texts), "telling-words")
+    if telling.isEmpty():
+        return found
+    apart = F.filter("words", lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return found.join(written(_word_spans(texts, telling), "telling-word-spans"), "text_key", "left").select("doc_id", "text_key", F.when(
+        F.col("words").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", apart))).alias("spans"))
 
 
 def mask_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", **thresholds: float) -> DataFrame:

@@ -4,6 +4,7 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import itertools
+import math
 import os
 import re
 from collections import Counter
@@ -201,9 +202,36 @@ def test_personal_data_spans(spark, none):
 
 
 def test_words_that_give_a_value_away_are_masked(spark):
-    rows = [(i, f"{prose(i, 30)} Zorbelius {'writes' if i % 2 else 'calls'} z@mail.example.com {prose(i + 50, 30)}") for i in range(4)] + [(i, prose(i, 60)) for i in range(4, 60)]
-    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert all("Zorbelius" not in masked[i] and "[email]" in masked[i] for i in range(4)) and masked[10] == rows[10][1]
+    # names and addresses made up for the test
+    rows = [(i, f"Zorbelius {prose(i, 80)} z@mail.example.com, {'y' if i else 'x'}@mail.example.com {prose(i + 50, 30)}") for i in range(4)]
+    rows += [(i, prose(i, 60)) for i in range(4, 60)] + [(60, f"{prose(60, 40)} ZORBELIUS came"), (61, None), (62, "")]
+    docs = spark.createDataFrame([*rows, rows[5], rows[5]], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert all("Zorbelius" not in masked[i] and "[email], [email]" in masked[i] for i in range(4))
+    assert masked[60] == rows[60][1].replace("ZORBELIUS", "[word]") and all(masked[i] == rows[i][1] for i in range(4, 60))
+
+
+def test_telling_words_match_a_plain_count(spark):
+    draw = np.random.default_rng(5)
+    names, values = [f"name{chr(97 + i)}" for i in range(12)], [f"p{i}@example.org" for i in range(6)]  # made up for the test
+    texts = []
+    for _ in range(150):
+        v = int(draw.integers(0, 12))
+        own = [values[v], names[v]] if v < 6 else []
+        texts.append(" ".join([*draw.choice(WORDS, 8), *own, *([names[int(draw.integers(0, 12))]] if draw.random() < 0.2 else [])]))
+    texts += texts[:20]
+    held, words = [{x for x in values if x in t.split()} for t in texts], [set(re.findall(r"[^\W\d_]{3,}", t.lower())) for t in texts]
+    want = {}
+    for v in values:
+        rows = [i for i, h in enumerate(held) if v in h]
+        for w in set().union(*(words[i] for i in rows)):
+            both = [i for i in rows if w in words[i]]
+            told = 1 - math.log(sum(w in x for x in words) / len(both)) / math.log(len(texts) / len(rows))
+            if len({texts[i] for i in both}) >= 3 and told >= 0.5:
+                want[w] = max(want.get(w, 0), 5 if told >= 0.8 else 4)
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), generalise=0.5, remove=0.8).collect()
+    got = {texts[r.doc_id][s.start : s.end].lower(): s.rank for r in found for s in r.spans if s.rank > 3}
+    assert want and got == {w: r for w, r in want.items() if w not in ("example", "org")}
 
 
 def test_url_rules_and_mined_tokens(spark):
