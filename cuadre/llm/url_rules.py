@@ -1,7 +1,7 @@
 """Which pages to take by their URL: given rules first, then token combinations mined from labels.
 
-Frequent-pattern growth finds sets of URL tokens that go with unwanted pages. Those with enough
-support and confidence become rules. An inverted index files each rule under its rarest token,
+Tokens that mark unwanted pages by themselves become rules; frequent-pattern growth over the unwanted
+pages combines the others. Rules need enough support, and enough confidence over all labelled pages. An inverted index files each rule under its rarest token,
 so a URL meets only the rules that one of its tokens leads to.
 """
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cuadre.llm.shared import once, written
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_UNWANTED = "unwanted page"  # no URL token holds a space
 
 
 @dataclass(frozen=True)
@@ -51,27 +50,47 @@ def url_tokens(url: Column) -> Column:
         F.regexp_extract_all(F.lower(F.regexp_replace(url, r"^(?s:.*?)://[^/?#]*", "")), F.lit(r"[\p{L}_-]{2,}"), F.lit(0)))))
 
 
+def _rarest(sets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The token sets with ``key``, the token that the fewest pages hold."""
+    return (sets.select("tokens", F.explode("tokens").alias("token")).join(tokens.select("token", "pages"), "token").groupBy("tokens")
+            .agg(F.min_by("token", F.struct("pages", "token")).alias("key")))
+
+
+def _combinations(pages: DataFrame, tokens: DataFrame, least_pages: int, least_confidence: float) -> DataFrame:
+    """(key, tokens): sets of two of the given tokens or more that mark unwanted pages, none within another."""
+    baskets = written(pages.where("unwanted").select("page", F.explode("tokens").alias("token")).join(tokens.select("token"), "token")
+                      .groupBy("page").agg(F.collect_list("token").alias("items")).where(F.size("items") > 1), "url-baskets")
+    support = min(1.0, (least_pages - 0.5) / max(baskets.count(), 1))  # FP-growth rounds the number of pages up
+    frequent = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.where(F.size("items") > 1)
+    frequent = written(frequent.select(F.array_sort("items").alias("tokens"), F.col("freq").alias("unwanted")), "url-token-sets")
+    sets = written(_rarest(frequent, tokens), "url-token-set-index")
+    held = (pages.select(F.col("tokens").alias("own"), F.explode("tokens").alias("key")).join(sets, "key")
+            .where(F.size(F.array_except("tokens", "own")) == 0).groupBy("key", "tokens").agg(F.count("*").alias("pages")))
+    rules = written(held.join(frequent, "tokens").where(F.col("unwanted") >= least_confidence * F.col("pages")).select("key", "tokens"), "url-rules")
+    narrow = rules.select(F.col("tokens").alias("part"), F.col("key").alias("token"))
+    wider = (rules.select("tokens", F.explode("tokens").alias("token")).join(narrow, "token")
+             .where((F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0)))
+    return rules.join(wider.select("tokens").distinct(), "tokens", "left_anti").select("key", "tokens")
+
+
 def mine_rules(labelled: DataFrame, least_pages: int = 20, least_confidence: float = 0.6) -> DataFrame:
     """(key, tokens): token sets that mark unwanted pages, from (url, unwanted) rows.
 
     ``least_pages`` is the least number of unwanted pages that hold the tokens, however many pages are labelled,
     and ``least_confidence`` the share of unwanted pages among those that hold the tokens. A rule that
     contains a smaller rule is dropped. ``key`` is the rarest token. Rows with a null URL or label
-    teach nothing.
+    teach nothing; repeated rows count each time.
+
+    Tokens that are rules by themselves come from one count. FP-growth then combines only the frequent tokens of
+    unwanted pages that are not, so bad hosts, however many, never reach its driver-side list of tokens.
     """
-    baskets = labelled.where("url is not null and unwanted is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(_UNWANTED))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    baskets = written(baskets, "url-baskets")
-    support = min(1.0, (least_pages - 0.5) / max(baskets.count(), 1))  # FP-growth rounds the number of pages up
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(baskets)
-    rules = written(model.associationRules.where(F.col("consequent")[0] == _UNWANTED).select(F.array_sort("antecedent").alias("tokens")), "url-rules")
-    parts = rules.select(F.col("tokens").alias("whole"), F.explode("tokens").alias("token"))
-    single = rules.select(F.col("tokens").alias("part"), F.col("tokens")[0].alias("token"))
-    wider = parts.join(single, "token").where((F.size("part") < F.size("whole")) & (F.size(F.array_except("part", "whole")) == 0))
-    rules = rules.join(wider.select(F.col("whole").alias("tokens")).distinct(), "tokens", "left_anti")
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return written(rules.select("tokens", F.explode("tokens").alias("token")).join(counts, "token").groupBy("tokens")
-                   .agg(F.min_by("token", F.struct("freq", "token")).alias("key")), "url-rule-index")
+    pages = written(labelled.where("url is not null and unwanted is not null").select(
+        F.monotonically_increasing_id().alias("page"), "unwanted", url_tokens(F.col("url")).alias("tokens")), "url-tokens")
+    tokens = written(pages.select("unwanted", F.explode("tokens").alias("token")).groupBy("token")
+                     .agg(F.count_if("unwanted").alias("bad"), F.count("*").alias("pages")).where(F.col("bad") >= least_pages), "url-token-counts")
+    alone = F.col("bad") >= least_confidence * F.col("pages")
+    single = tokens.where(alone).select(F.col("token").alias("key"), F.array("token").alias("tokens"))
+    return written(single.unionByName(_combinations(pages, tokens.where(~alone), least_pages, least_confidence)), "url-rule-index")
 
 
 def judge_urls(pages: DataFrame, site_rules: list[SiteRule], mined: DataFrame, id: str = "page_id", url: str = "url") -> DataFrame:

@@ -247,3 +247,23 @@ def test_url_rules_and_mined_tokens(spark):
 def test_a_bad_host_is_found_among_many_pages(spark):
     pages = spark.range(40_000).selectExpr("concat('http://', if(id < 20, 'bad', concat('s', id % 9)), '.org/', id) as url", "id < 20 as unwanted")
     assert [r.tokens for r in url_rules.mine_rules(pages).collect()] == [["host:bad"]]
+
+
+def test_mined_rules_match_a_plain_count(spark):
+    draw = np.random.default_rng(11)
+    pages = []
+    for i in range(600):
+        words = sorted(set(draw.choice(["casino", "free", "news", "shop", "win"], 3)))
+        bad = draw.random() < (0.9 if {"free", "win"} <= set(words) or "casino" in words else 0.1)
+        pages.append((f"http://h{i % 3}.org/{'/'.join(words)}", bool(bad)))
+    pages += pages[:30] + [(None, True), ("http://h0.org/free/win", None)]
+    known = [(set(re.findall(r"[a-z]{2,}", u.split("org", 1)[1])) | {f"host:{t}" for t in u.split("/")[2].split(".")}, bad) for u, bad in pages if u and bad is not None]
+    want = []
+    for size in range(1, 7):
+        for tokens in itertools.combinations(sorted(set().union(*(t for t, _ in known))), size):
+            found = [bad for own, bad in known if own >= set(tokens)]
+            if sum(found) >= 20 and sum(found) >= 0.7 * len(found) and not any(set(w) <= set(tokens) for w in want):
+                want.append(tokens)
+    rules = url_rules.mine_rules(spark.createDataFrame(pages, "url string, unwanted boolean"), least_confidence=0.7).collect()
+    assert sorted(tuple(r.tokens) for r in rules) == sorted(want) and any(len(w) > 1 for w in want) and all(r.key in r.tokens for r in rules)
+    assert url_rules.mine_rules(spark.createDataFrame([], "url string, unwanted boolean")).count() == 0
