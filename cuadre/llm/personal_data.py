@@ -124,7 +124,7 @@ def _word_spans(texts: DataFrame, telling: DataFrame) -> DataFrame:
     return texts.join(hits, "text_key").dropDuplicates(["text_key"]).select("text_key", marked.alias("words"))
 
 
-def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", generalise: float = 0.8, remove: float = 0.95,
+def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", generalise: float = 0.9, remove: float = 0.95,
                        least_texts: int = 3) -> DataFrame:
     """(doc_id, text_key, spans) for each row: pattern matches and telling words as (start, rank, end, kind, value), in order.
 
