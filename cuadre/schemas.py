@@ -152,3 +152,8 @@ REFUND_ADJUSTMENTS = ddl("loaded_batch_id date, operation_id string, order_id st
                          + ", ".join(f"{c} decimal(24,6)" for c in OPERATION_AMOUNTS))
 
 DAILY_UNITS = ddl("SKU string, date_created date, quantity double")
+
+# The ledger kept up to date: rows carry the version of their reference that they belong to.
+CURRENT_SALES = T.StructType([*SALES_LEDGER.fields, T.StructField("version", T.LongType())])
+CURRENT_TRANSACTIONS = T.StructType([*TRANSACTION_LEDGER.fields, T.StructField("version", T.LongType())])
+REFERENCE_VERSIONS = ddl("reference string, row_count bigint, digest decimal(38,0), changed_on date, version bigint")

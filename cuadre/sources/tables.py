@@ -28,6 +28,9 @@ LEDGER_TABLES = {
     "operation_totals": schemas.OPERATION_TOTALS,
     "refund_adjustments": schemas.REFUND_ADJUSTMENTS,
     "daily_units": schemas.DAILY_UNITS,
+    "current_sales": schemas.CURRENT_SALES,
+    "current_transactions": schemas.CURRENT_TRANSACTIONS,
+    "reference_versions": schemas.REFERENCE_VERSIONS,
 }
 
 COMMITS = T.StructType([T.StructField("batch_id", T.DateType(), True),
