@@ -85,17 +85,48 @@ def _radius(least_cosine: float) -> float:
     return math.sqrt(2 - 2 * least_cosine) + 1e-6
 
 
-def _assign(q: Quantiser, reach: float):
-    """Each vector's list, and the lists that it queries: those whose border is within reach."""
+def _borders(q: Quantiser, far: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """How far each vector is from the border between its own list and every other, given squared distances to the centroids."""
     apart = np.linalg.norm(q.coarse[:, None] - q.coarse[None], axis=2) + 1e-12
+    return (far - far[np.arange(len(far)), cell][:, None]) / (2 * apart[cell])
+
 
+def probe_reach(q: Quantiser, sample: np.ndarray, least_cosine: float, recall: float = 0.99, most_asking: int = 2000) -> float:
+    """The least distance to a border within which lists must be queried to find ``recall`` of all links.
+
+    It is learnt from pairs of two kinds, and holds for each: the links among the sample, and, as a sample of
+    a large table has few, its vectors each paired with one at just ``least_cosine``, in the direction of another
+    sampled vector. These pairs vary as the table does, and lie as far apart as links can. A recall of 1 gives the radius that no link exceeds.
+    """
+    if recall >= 1 or len(sample) < 2:
+        return _radius(least_cosine)
+    asking, others = sample[:most_asking], np.roll(sample, 1, axis=0)[:most_asking]
+    aside = others - (others * asking).sum(1, keepdims=True) * asking
+    length = np.linalg.norm(aside, axis=1)
+    some = length > 1e-6
+    made = least_cosine * asking[some] + math.sqrt(1 - least_cosine**2) * aside[some] / length[some, None]
+    linked, partner = np.nonzero(asking @ sample.T >= least_cosine)
+    apart = linked != partner
+    far = lambda x: (x**2).sum(1)[:, None] + (q.coarse**2).sum(1) - 2 * x @ q.coarse.T
+    near = far(asking)
+    cell = near.argmin(1)
+    border = _borders(q, near, cell)
+    reach = 0.0
+    for first, second in ((np.flatnonzero(some), _nearest(made, q.coarse)), (linked[apart], _nearest(sample, q.coarse)[partner[apart]])):
+        if len(first):
+            needed = np.where(second == cell[first], 0, border[first, second])
+            reach = max(reach, float(np.quantile(needed, recall, method="higher")))
+    return min(reach + 1e-6, _radius(least_cosine))
+
+
+def _assign(q: Quantiser, reach: float):
+    """Each vector's list, and the lists that it queries: those whose border is within reach."""
     def run(batches):
         for batch in batches:
             x = _unit(batch.column("vector"), q.coarse.shape[1])
             far = ((x[:, None] - q.coarse[None]) ** 2).sum(2) if len(x) * q.coarse.size < 1 << 24 else (x**2).sum(1)[:, None] + (q.coarse**2).sum(1) - 2 * x @ q.coarse.T
             cell = far.argmin(1)
-            border = (far - far[np.arange(len(x)), cell][:, None]) / (2 * apart[cell])
-            asks = border <= reach
+            asks = _borders(q, far, cell) <= reach
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(asks.sum(1))]).astype(np.int32)), pa.array(np.nonzero(asks)[1].astype(np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), lists], [*batch.schema.names, "list", "asks"])
     return run
@@ -138,10 +169,12 @@ def _compare(q: Quantiser, least_cosine: float):
 
 
 def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embedding", label: str = "label", least_cosine: float = 0.93,
-                 most_sample: int = 20_000) -> DataFrame:
+                 most_sample: int = 20_000, recall: float = 0.99) -> DataFrame:
     """(vec_id, n_links, component_id) for each row: vectors of one label are linked from ``least_cosine`` on.
 
     The quantiser learns from at most ``most_sample`` vectors, drawn by a hash of the id; every vector is indexed.
+    Lists are queried as far as it takes to find ``recall`` of the links (see ``probe_reach``); 1 finds all, at the cost
+    of comparing most vectors with each other.
     Vectors that are null, zero, or hold null or non-finite numbers link with nothing, nor do rows without id or
     label, or vectors of unlike length. Equal vectors are compared once and count as often as they occur.
     """
@@ -154,9 +187,10 @@ def near_vectors(vectors: DataFrame, id: str = "vec_id", vector: str = "embeddin
         own = classes.where(F.size("vector") == dims)
         sample = own.select("vector").orderBy(F.xxhash64("vec_id")).limit(most_sample).toPandas()["vector"]
         x = np.stack(sample).astype(float)
-        q = fit_quantiser(_scaled(x), lists=max(1, min(256, int(math.sqrt(n) / 4))))
+        x = _scaled(x)
+        q = fit_quantiser(x, lists=max(1, min(256, int(math.sqrt(n) / 4))))
         kinds = f"label {own.schema['label'].dataType.simpleString()}, vector array<double>, vec_id long, copies long, list int, asks array<int>"
-        placed = written(own.mapInArrow(_assign(q, _radius(least_cosine)), kinds), "vector-lists")
+        placed = written(own.mapInArrow(_assign(q, probe_reach(q, x, least_cosine, recall)), kinds), "vector-lists")
         sizes = placed.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("held"))
         asking = placed.withColumn("list", F.explode("asks"))
         asked = asking.groupBy("label", "list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("asking"))

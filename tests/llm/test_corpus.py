@@ -138,6 +138,19 @@ def test_near_vectors_of_few_directions_match_all_pairs(spark):
     assert found == dict(enumerate((u @ u.T >= 0.93).sum(1) - 1))
 
 
+def test_probes_reach_the_recall_asked_for_with_few_lists():
+    r = np.random.default_rng(4)
+    x = near_vectors._scaled(np.repeat(r.normal(size=(3000, 64)), 2, axis=0) + 0.2 * r.normal(size=(6000, 64)))
+    q = near_vectors.fit_quantiser(x[r.permutation(6000)], 64)
+    far = ((x[:, None] - q.coarse[None]) ** 2).sum(2)
+    cell = far.argmin(1)
+    border = near_vectors._borders(q, far, cell)
+    a, b = np.nonzero((x @ x.T >= 0.93) & ~np.eye(6000, dtype=bool))
+    asks = border <= near_vectors.probe_reach(q, x[r.permutation(6000)], 0.93)
+    assert len(a) > 3000 and asks[a, cell[b]].mean() >= 0.98 and asks.sum(1).mean() < 32
+    assert (border <= near_vectors.probe_reach(q, x, 0.93, recall=1))[a, cell[b]].all()
+
+
 def test_pieces_are_those_of_the_library_and_decode(spark, docs, none):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     v, library = subwords.Vocabulary(file), sentencepiece.SentencePieceProcessor(model_file=file)
