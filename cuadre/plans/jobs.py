@@ -254,7 +254,7 @@ def approx_heavy_skus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, root: str) -> DataFrame:
-    return reports.audit_sample(_ledger(spark, root))
+    return reports.audit_sample(_ledger(spark, root), load_feeds(spark, root).product_costs)
 
 
 def latest_operation_state(spark: SparkSession, root: str) -> DataFrame:

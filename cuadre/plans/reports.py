@@ -164,19 +164,23 @@ def approx_heavy_skus(ledger: DataFrame, threshold: float = 0.01) -> DataFrame:
     return out.where(F.col("est_share") >= threshold).select("SKU", "est_share")
 
 
-def audit_sample(ledger: DataFrame, seed: int = 17, fraction: float = 0.01) -> DataFrame:
+def audit_sample(ledger: DataFrame, costs: DataFrame, seed: int = 17, fraction: float = 0.01) -> DataFrame:
     """Keep each ledger row independently with probability ``fraction``.
 
-    The draw comes from a hash of the seed, the row's content and its copy
-    number among identical rows, so it is reproducible whatever the
-    partitioning or row order, and repeated rows are drawn independently.
+    The draw comes from a hash of the seed, the row's content and its copy number among identical
+    rows, so it is reproducible whatever the partitioning or row order. The roll-up leaves no two rows
+    alike; only a listing that the cost sheet ``costs`` holds more than once repeats them. So only rows
+    of such listings are brought together to be numbered, and all others are drawn where they are read.
     """
     cols = ledger.columns
-    copies = ledger.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = copies.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy"))
+    several = costs.groupBy(F.col("listing_number").alias("item_id")).count().where(F.col("count") > 1).select("item_id")
+    several = written(several, "listings-costed-more-than-once")
+    alone = ledger.join(several, "item_id", "left_anti").select(*cols, F.lit(1).cast("bigint").alias("_copy"))
+    copies = ledger.join(several, "item_id", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = copies.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy"))
     h = F.xxhash64(F.lit(seed), F.struct(*[F.col(c) for c in cols]), F.col("_copy"))
     u = F.pmod(h, F.lit(1 << 52)).cast("double") / float(1 << 52)
-    return rows.where(u < fraction).select(*cols)
+    return alone.unionByName(repeated).where(u < fraction).select(*cols)
 
 
 # -- payment-history reports -------------------------------------------------

@@ -55,16 +55,27 @@ def test_heavy_skus_cover_every_heavy_one(spark, data_dir):
 
 
 def test_audit_sample_is_reproducible_and_binomial(spark, data_dir):
-    ledger = _ledger(spark, data_dir)
-    a = sorted(map(repr, reports.audit_sample(ledger, seed=3).collect()))
-    b = sorted(map(repr, reports.audit_sample(ledger.repartition(7), seed=3).collect()))
-    c = sorted(map(repr, reports.audit_sample(ledger, seed=4).collect()))
+    ledger, costs = _ledger(spark, data_dir), jobs.clean(spark, os.path.join(data_dir, "sf0.01")).product_costs
+    a = sorted(map(repr, reports.audit_sample(ledger, costs, seed=3).collect()))
+    b = sorted(map(repr, reports.audit_sample(ledger.repartition(7), costs, seed=3).collect()))
+    c = sorted(map(repr, reports.audit_sample(ledger, costs, seed=4).collect()))
     assert a == b and a != c
     full = Counter(map(repr, ledger.collect()))
     assert not Counter(a) - full
     per_month = Counter(r.m for r in ledger.select(F.trunc("date_created", "month").alias("m")).collect())
-    kept = Counter(r.m for r in reports.audit_sample(ledger, seed=3).select(
+    kept = Counter(r.m for r in reports.audit_sample(ledger, costs, seed=3).select(
         F.trunc("date_created", "month").alias("m")).collect())
     for month, n in per_month.items():
         mean, sd = n * 0.01, math.sqrt(n * 0.01 * 0.99)
         assert kept[month] <= mean + 3.3 * sd + 2
+
+
+def test_audit_sample_numbers_repeated_rows_only(spark):
+    """Rows repeat only where a listing is costed twice; each copy has a draw of its own."""
+    ledger = spark.range(4000).selectExpr("cast(id % 2000 as string) AS order_id", "'1' AS item_id").unionByName(
+        spark.range(3000).selectExpr("cast(id as string) AS order_id", "IF(id % 2 = 0, '2', null) AS item_id"))
+    costs = spark.createDataFrame([("1",), ("1",), ("2",)], "listing_number string")
+    kept = Counter(reports.audit_sample(ledger, costs, fraction=0.5).collect())
+    twice = [n for row, n in kept.items() if row.item_id == "1"]
+    assert 400 < twice.count(2) < 600 and 900 < twice.count(1) < 1100
+    assert 1350 < sum(n for row, n in kept.items() if row.item_id != "1") < 1650
