@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from collections import defaultdict
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cuadre.plans import jobs
@@ -47,7 +48,7 @@ def test_refund_risk_scores_each_approved_operation(spark, data_dir):
     assert {r.split for r in scored.select("split").distinct().collect()} == {"train", "test"}
 
 
-def test_refund_risk_learns_what_drives_refunds(spark):
+def made_up_refunds(spark):
     # made-up payments of which those by bank transfer are refunded far more often
     sales = spark.range(4000).select(
         F.col("id").cast("string").alias("operation_id"), F.date_add(F.lit("2023-01-01").cast("date"), (F.col("id") / 20)
@@ -60,8 +61,20 @@ def test_refund_risk_learns_what_drives_refunds(spark):
     first = sales.withColumn("status", F.lit("approved")).withColumn("file_date", F.date_add("date_created", 3))
     later = sales.where("returned").withColumn("status", F.lit("refunded")).withColumn(
         "file_date", F.date_add("date_created", 10))
-    exported = first.unionByName(later).withColumn("file_name", F.col("file_date").cast("string"))
+    return first.unionByName(later).withColumn("file_name", F.col("file_date").cast("string"))
+
+
+def test_refund_risk_learns_what_drives_refunds(spark):
+    exported = made_up_refunds(spark)
     report = spark.createDataFrame([], "sale_number string, sales_channel string")
     scored = refund_risk(exported, report)
     assert scored.count() == 4000
     assert scored.first().test_auc > 0.75
+
+
+def test_refund_risk_in_a_session_that_has_observed_metrics(spark):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("rows")).collect()
+    assert rows.get == {"rows": 3}
+    report = spark.createDataFrame([], "sale_number string, sales_channel string")
+    assert refund_risk(made_up_refunds(spark), report).count() == 4000
