@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cuadre.plans import jobs, ledger_sql
 from tests.builders import activity, settlement, write_feeds
 from tests.oracle import assert_same, duck
@@ -33,3 +35,12 @@ def test_ledgers_hold_every_charge_of_sales_without_reference(spark):
     for job, sql in ((jobs.sales_ledger, ledger_sql.SALES_LEDGER_SQL), (jobs.transaction_ledger, ledger_sql.TRANSACTION_LEDGER_SQL),
                      (jobs.cancelled_sales, ledger_sql.CANCELLED_SALES_SQL)):
         assert_same(job(spark, root), duck(root), sql)
+
+
+def test_stored_ledgers_do_not_name_a_sale_once_for_every_charge(spark):
+    charges = 300
+    store = jobs.cold_start(spark, loose_feeds(spark, 4, charges))
+    longest = F.max(F.length("operation_id"))
+    for table in ("sales_ledger", "transaction_ledger"):
+        assert (spark.read.parquet(store.path(table)).agg(longest).first()[0] or 0) < charges
+        assert store.read(table).agg(longest).first()[0] >= charges * len("s0,") - 1
