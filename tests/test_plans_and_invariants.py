@@ -11,6 +11,7 @@ from cuadre.plans import jobs
 from cuadre.plans.ledger import drop_loaded_references, loaded_references
 from cuadre.schemas import LEDGER_MEASURES
 from cuadre.session import work_dir, written
+from tests.builders import activity, write_feeds
 from tests.oracle import rows_of
 
 PLAN_JOBS = ["product_cost", "order_rollup", "sku_demand", "monthly_pnl_by_channel", "shipping_allocation",
@@ -73,3 +74,19 @@ def test_the_ledger_history_is_not_shuffled_to_find_new_sales(spark):
     lines = spark.createDataFrame([(1, "r5"), (2, "new"), (3, "new"), (4, None)], "line_no int, external_reference string")
     assert {r.line_no for r in drop_loaded_references(lines, history).collect()} == {2, 3}
     assert {r.line_no for r in drop_loaded_references(lines, history.where("id < 0")).collect()} == {1, 2, 3, 4}
+
+
+def large_tables_plan(spark, job) -> str:
+    """The plan of a job over tables that are too large to be broadcast."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        root = write_feeds(spark, [activity("01/07/2023 10:00:00", "MCO1", "A", "r", "p", "approved", "regular_payment", 9, 0, 0, 0, 9, "card", 0, "o")])
+        return job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_orders_are_rolled_up_where_their_units_were_found(spark):
+    plan = large_tables_plan(spark, jobs.order_rollup)
+    assert "Exchange hashpartitioning(_order" in plan and "Exchange hashpartitioning(order_id" not in plan
