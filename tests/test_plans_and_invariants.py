@@ -90,3 +90,7 @@ def large_tables_plan(spark, job) -> str:
 def test_orders_are_rolled_up_where_their_units_were_found(spark):
     plan = large_tables_plan(spark, jobs.order_rollup)
     assert "Exchange hashpartitioning(_order" in plan and "Exchange hashpartitioning(order_id" not in plan
+
+
+def test_audit_sample_builds_the_ledger_once(spark):
+    assert "sale_number" not in large_tables_plan(spark, jobs.audit_sample)
