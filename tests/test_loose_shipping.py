@@ -44,3 +44,11 @@ def test_stored_ledgers_do_not_name_a_sale_once_for_every_charge(spark):
     for table in ("sales_ledger", "transaction_ledger"):
         assert (spark.read.parquet(store.path(table)).agg(longest).first()[0] or 0) < charges
         assert store.read(table).agg(longest).first()[0] >= charges * len("s0,") - 1
+
+
+def test_the_cancelled_log_does_not_store_a_sale_once_for_every_charge(spark):
+    sales, charges = 12, 100
+    store = jobs.cold_start(spark, loose_feeds(spark, sales, charges))
+    stored = [spark.read.parquet(store.path(table)).count() for table in ("cancelled_sales", "cancelled_without_reference")]
+    assert sum(stored) <= sales + charges
+    assert store.read("cancelled_sales").count() == sales // 4 * charges
