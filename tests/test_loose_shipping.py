@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cuadre.plans import jobs, ledger_sql
+from cuadre.plans import jobs, ledger, ledger_sql
 from tests.builders import activity, settlement, write_feeds
 from tests.oracle import assert_same, duck
 
@@ -52,3 +52,12 @@ def test_the_cancelled_log_does_not_store_a_sale_once_for_every_charge(spark):
     stored = [spark.read.parquet(store.path(table)).count() for table in ("cancelled_sales", "cancelled_without_reference")]
     assert sum(stored) <= sales + charges
     assert store.read("cancelled_sales").count() == sales // 4 * charges
+
+
+def test_many_payments_are_rolled_up_by_more_tasks(spark, monkeypatch):
+    """However few shuffle partitions the session has, a task rolls up a bounded number of rows."""
+    monkeypatch.setattr(ledger, "ROWS_IN_TASK", 10)
+    root = loose_feeds(spark, 60, 5)
+    assert ledger.spread_by_cart(jobs.chain(spark, root).summable(), 60).rdd.getNumPartitions() == 6
+    for job, sql in ((jobs.order_rollup, ledger_sql.ORDER_ROLLUP_SQL), (jobs.sales_ledger, ledger_sql.SALES_LEDGER_SQL)):
+        assert_same(job(spark, root), duck(root), sql)
